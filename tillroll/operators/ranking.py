@@ -53,15 +53,16 @@ def with_position(df: DataFrame, order: Sequence[Column], group: Sequence[str] =
     if not group:
         # One row per partition: a proven bound, so broadcasting is safe.
         offsets = F.broadcast(offsets)
-    cond = [stamped["_part"] == offsets["_part"]] + [
-        stamped[g].eqNullSafe(offsets[g]) for g in group]
-    joined = stamped.join(
-        offsets.select("_part", *[F.col(g) for g in group], "_before", "_first", "_size"),
-        on=cond, how="inner")
-    position = (joined["_before"] + joined["_local"] - joined["_first"] + 1).cast("long")
-    out = [stamped[c] for c in df.columns] + [position.alias(name)]
+    renamed = offsets.select(F.col("_part").alias("_o_part"),
+                             *[F.col(g).alias(f"_o_g{i}") for i, g in enumerate(group)],
+                             "_before", "_first", "_size")
+    cond = [F.col("_part") == F.col("_o_part")] + [
+        F.col(g).eqNullSafe(F.col(f"_o_g{i}")) for i, g in enumerate(group)]
+    joined = stamped.join(renamed, on=cond, how="inner")
+    position = (F.col("_before") + F.col("_local") - F.col("_first") + 1).cast("long")
+    out = [F.col(c) for c in df.columns] + [position.alias(name)]
     if size_name:
-        out.append(joined["_size"].cast("long").alias(size_name))
+        out.append(F.col("_size").cast("long").alias(size_name))
     return joined.select(*out)
 
 
