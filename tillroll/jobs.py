@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_day_first
 
-from tillroll.plans import approx, quality, reports, rfm, seasonal
+from tillroll.plans import approx, forecast, load, quality, reports, rfm, seasonal, star
 from tillroll.plans.staging import staging_lines as _staging
 from tillroll.plans.star import Star, build_star
 from tillroll.sources import landed
+from tillroll.sources.csv_export import write_csv
 from tillroll.sources.store import TableStore, default_root
 
 # Report parameters: the RFM reference date and the first year of the published
@@ -216,3 +217,61 @@ def approx_rfm_quartile_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_median_line_value_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_median_line_value_by_category(_star(spark, data_dir))
+
+
+def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load.warehouse_load(spark, landed.order_lines(spark, data_dir), store_for(spark, data_dir))
+
+
+def _store_one(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
+    store = store_for(spark, data_dir)
+    store.overwrite(name, df)
+    return store.read(name)
+
+
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _store_one(spark, data_dir, "dimdate", star.dim_date(_lines(spark, data_dir)))
+
+
+def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _store_one(spark, data_dir, "dimcustomer", star.dim_customer(_lines(spark, data_dir)))
+
+
+def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _store_one(spark, data_dir, "dimproduct", star.dim_product(_lines(spark, data_dir)))
+
+
+def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _store_one(spark, data_dir, "factsales", _star(spark, data_dir).factsales)
+
+
+def sales_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.sales_time_series(_star(spark, data_dir))
+
+
+def daily_sales_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.daily_sales_series(_star(spark, data_dir))
+
+
+def sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast per category, also written as a headed CSV file in the warehouse exports."""
+    result = forecast.sales_forecast(_star(spark, data_dir))
+    path = store_for(spark, data_dir).path("exports/sales_forecast")
+    write_csv(result, path)
+    return result
+
+
+def seasonal_naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.seasonal_naive_forecast(_star(spark, data_dir))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.forecast_backtest(_star(spark, data_dir))
+
+
+def product_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.product_forecast(_star(spark, data_dir))
+
+
+def smoothed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.smoothed_forecast(_star(spark, data_dir))

@@ -89,11 +89,14 @@ def fact_sales(lines: DataFrame, dimcustomer: DataFrame, dimproduct: DataFrame)
     """
     cust = dimcustomer.select("customerid", "customerkey")
     prod = dimproduct.select("productid", "productkey")
-    joined = (lines
-              .join(cust, lines["customer_id"].eqNullSafe(cust["customerid"]), "left")
-              .join(prod, lines["product_id"].eqNullSafe(prod["productid"]), "left"))
+    # Stamped before any shuffle, so the key depends only on the input files and their
+    # order: a rerun over the same input reproduces the same keys.
+    stamped = lines.withColumn("_saleskey", F.monotonically_increasing_id())
+    joined = (stamped
+              .join(cust, stamped["customer_id"].eqNullSafe(cust["customerid"]), "left")
+              .join(prod, stamped["product_id"].eqNullSafe(prod["productid"]), "left"))
     return joined.select(
-        F.monotonically_increasing_id().alias("saleskey"),
+        F.col("_saleskey").alias("saleskey"),
         date_key("order_date").alias("datekey"),
         F.col("customerkey"),
         F.col("productkey"),
