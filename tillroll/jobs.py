@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_day_first
 
-from tillroll.plans import approx, forecast, load, quality, reports, rfm, seasonal, star
+from tillroll.plans import approx, extract, forecast, load, quality, reports, rfm, seasonal, star
 from tillroll.plans.staging import staging_lines as _staging
 from tillroll.plans.star import Star, build_star
 from tillroll.sources import landed
@@ -275,3 +275,25 @@ def product_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smoothed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.smoothed_forecast(_star(spark, data_dir))
+
+
+def extract_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.extract_header_check(landed.extract_files(spark, data_dir))
+
+
+def extract_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Problems per delivery file; the rejected files and reasons are also written to the
+    quarantine table of the warehouse."""
+    problems = extract.extract_validation(landed.extract_files(spark, data_dir))
+    return _store_one(spark, data_dir, "quarantine", problems)
+
+
+def extract_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.extract_staging(landed.extract_files(spark, data_dir))
+
+
+def csv_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star of the CSV deliveries into its own warehouse (``<landing>_csv``)."""
+    name = os.path.basename(os.path.normpath(data_dir)) + "_csv"
+    return load.csv_extract_load(spark, landed.extract_files(spark, data_dir),
+                                 TableStore(spark, default_root(spark, name)))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.plans import extract
 from tillroll.plans.staging import staging_lines, validate_lines
 from tillroll.plans.star import Star, build_star, fact_sales
 from tillroll.sources.store import TableStore
@@ -50,3 +51,21 @@ def warehouse_load(spark: SparkSession, order_lines: DataFrame, store: TableStor
     """Validate, rebuild and store the star from landed order lines; return the audit."""
     validate_lines(order_lines)
     return audit_frame(spark, load_star(store, staging_lines(order_lines)))
+
+
+def csv_extract_load(spark: SparkSession, extract_lines: DataFrame, store: TableStore) -> DataFrame:
+    """Whole load from raw CSV deliveries.
+
+    Validates every file first and writes the rejected files with their reasons to the
+    ``quarantine`` table; accepted files are parsed into the ``staging`` table (written once,
+    so the dimensions and the fact read parsed rows instead of re-parsing text), and the
+    star is rebuilt from it with (file_name, line_no) as source order. A rejected file
+    contributes nothing and never blocks the others."""
+    problems = extract.extract_validation(extract_lines)
+    store.overwrite("quarantine", problems)
+    quarantined = store.read("quarantine")
+    staging = extract.extract_staging(extract_lines, quarantined)
+    store.overwrite("staging", extract.with_source_order(staging))
+    counts = load_star(store, store.read("staging"), order=extract.SOURCE_ORDER)
+    rejected = quarantined.select("file_name").distinct().count()
+    return audit_frame(spark, counts + [("rejected_files", int(rejected))])
