@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_day_first
 
-from tillroll.plans import approx, extract, forecast, load, quality, reports, rfm, seasonal, star
+from tillroll.plans import (approx, corrections, extract, forecast, load, quality, reports, rfm,
+                           seasonal, star)
 from tillroll.plans.staging import staging_lines as _staging
 from tillroll.plans.star import Star, build_star
 from tillroll.sources import landed
@@ -297,3 +298,18 @@ def csv_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
     name = os.path.basename(os.path.normpath(data_dir)) + "_csv"
     return load.csv_extract_load(spark, landed.extract_files(spark, data_dir),
                                  TableStore(spark, default_root(spark, name)))
+
+
+def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corrections.corrections_merge(_lines(spark, data_dir),
+                                         landed.line_corrections(spark, data_dir))
+
+
+def corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current state of the lines, stored as the ``current_lines`` table."""
+    merged = _merged(spark, data_dir).select(*corrections.MERGED_COLUMNS)
+    return _store_one(spark, data_dir, "current_lines", merged)
+
+
+def corrected_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.revenue_by_category(build_star(_merged(spark, data_dir)))
