@@ -67,3 +67,15 @@ def share_pct(part: str | Column, whole: str | Column) -> Column:
     a, b = _col(part), _col(whole)
     return F.when(b.isNull() | (b == 0) | a.isNull(), F.lit(None).cast("double")).otherwise(
         a.cast("double") * 100.0 / b.cast("double"))
+
+
+def growth_pct_sql(cur: str, prev: str) -> str:
+    """SQL text of growth_pct for two column names, for use in SQL views."""
+    diff_cents = f"CAST(abs(({cur} - {prev}) * 100) AS DECIMAL(38,0))"
+    prev_cents = f"CAST(abs({prev} * 100) AS DECIMAL(38,0))"
+    a = f"CAST({diff_cents} * 20000 + {prev_cents} AS DECIMAL(38,0))"
+    b = f"CAST({prev_cents} * 2 AS DECIMAL(38,0))"
+    hundredths = f"CAST(({a} - {a} % {b}) / {b} AS DECIMAL(38,0))"
+    return (f"CASE WHEN {prev} IS NULL OR {cur} IS NULL OR {prev} = 0 THEN CAST(NULL AS DECIMAL(38,2)) "
+            f"ELSE CAST((CASE WHEN {cur} < {prev} THEN -{hundredths} ELSE {hundredths} END) / 100 "
+            f"AS DECIMAL(38,2)) END")

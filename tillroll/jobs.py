@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_day_first
 
-from tillroll.plans import (approx, corrections, extract, forecast, load, quality, reports, rfm,
-                           seasonal, star)
+from tillroll.plans import (approx, corrections, extract, forecast, incremental, load, publish,
+                           quality, reports, rfm, seasonal, star)
 from tillroll.plans.staging import staging_lines as _staging
+from tillroll.plans.staging import validate_lines
 from tillroll.plans.star import Star, build_star
 from tillroll.sources import landed
 from tillroll.sources.csv_export import write_csv
@@ -313,3 +314,44 @@ def corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corrected_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.revenue_by_category(build_star(_merged(spark, data_dir)))
+
+
+def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the full load, then write the five load-time reports as CSV files."""
+    store = store_for(spark, data_dir)
+    load.warehouse_load(spark, landed.order_lines(spark, data_dir), store)
+    return publish.report_export(spark, star.read_star(store), store.path("exports/load"))
+
+
+def analysis_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the six analysis datasets (with their missing-value fills) as CSV files."""
+    store = store_for(spark, data_dir)
+    load.warehouse_load(spark, landed.order_lines(spark, data_dir), store)
+    return publish.analysis_export(spark, star.read_star(store), store.path("exports/analysis"),
+                                   AS_OF, START_YEAR)
+
+
+def analytic_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the full load, then publish the three analytic views."""
+    store = store_for(spark, data_dir)
+    load.warehouse_load(spark, landed.order_lines(spark, data_dir), store)
+    return publish.analytic_views(spark, store, AS_OF, START_YEAR)
+
+
+# Lines that landed before this instant form the first load; later lines the increment.
+INCREMENT_CUTOFF = "2022-01-01 00:00:00"
+
+
+def incremental_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First load: lines landed before the cutoff; increment: lines at or after it.
+    Returns the final customer dimension."""
+    name = os.path.basename(os.path.normpath(data_dir)) + "_incremental"
+    store = TableStore(spark, default_root(spark, name))
+    raw = landed.order_lines(spark, data_dir)
+    validate_lines(raw)
+    cutoff = F.lit(INCREMENT_CUTOFF).cast("timestamp")
+    lines = _staging(raw.where(F.col("ingested_at") < cutoff))
+    later = _staging(raw.where(F.col("ingested_at") >= cutoff))
+    incremental.load_increment(store, lines, 0)
+    incremental.load_increment(store, later, 1)
+    return incremental.read_table(store, "dimcustomer").orderBy("customerkey")
