@@ -44,9 +44,9 @@ def forecast_trend_season(fit: DataFrame, season: DataFrame, keys: Sequence[str]
                           horizon: int, period: str = "period_start") -> DataFrame:
     """a + b t + s(calendar month) for the ``horizon`` months after each series' last."""
     ahead = fit.select(*keys, "a", "b", "last_t", "last_period",
-                       F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k"))
-    ahead = ahead.select(*keys, "a", "b", (F.col("last_t") + F.col("k")).alias("t"),
-                         F.add_months("last_period", F.col("k")).alias(period))
+                       F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_step"))
+    ahead = ahead.select(*keys, "a", "b", (F.col("last_t") + F.col("_step")).alias("t"),
+                         F.add_months("last_period", F.col("_step")).alias(period))
     ahead = ahead.withColumn("moy", F.month(period))
     joined = join_on_keys(ahead, season, [*keys, "moy"], "left")
     return joined.select(*keys, period, (F.col("a") + F.col("b") * F.col("t")
