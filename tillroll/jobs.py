@@ -349,7 +349,7 @@ def incremental_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore(spark, default_root(spark, name))
     raw = landed.order_lines(spark, data_dir)
     validate_lines(raw)
-    cutoff = F.lit(INCREMENT_CUTOFF).cast("timestamp")
+    cutoff = F.lit(INCREMENT_CUTOFF).cast("timestamp_ntz")
     lines = _staging(raw.where(F.col("ingested_at") < cutoff))
     later = _staging(raw.where(F.col("ingested_at") >= cutoff))
     incremental.load_increment(store, lines, 0)

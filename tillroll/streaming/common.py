@@ -10,11 +10,11 @@ ORDER_LINES_SCHEMA = (
     "row_id bigint, order_id string, order_date string, ship_date string, ship_mode string, "
     "customer_id string, customer_name string, segment string, country string, city string, "
     "state string, postal_code string, region string, product_id string, category string, "
-    "sub_category string, product_name string, sales string, ingested_at timestamp")
+    "sub_category string, product_name string, sales string, ingested_at timestamp_ntz")
 
 LINE_CORRECTIONS_SCHEMA = (
     "correction_id bigint, row_id bigint, op string, sales string, reason string, "
-    "changed_at timestamp")
+    "changed_at timestamp_ntz")
 
 
 def overwrite_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:

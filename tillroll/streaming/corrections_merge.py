@@ -18,7 +18,7 @@ from tillroll.plans.staging import STAGING_COLUMNS
 from tillroll.streaming.common import LINE_CORRECTIONS_SCHEMA
 
 BUCKETS = 64
-STATE_SCHEMA = ("row_id bigint, op string, new_sales string, changed_at timestamp, "
+STATE_SCHEMA = ("row_id bigint, op string, new_sales string, changed_at timestamp_ntz, "
                 "correction_id bigint, bucket int")
 
 
