@@ -196,9 +196,10 @@ def decode(docs: DataFrame, vocabulary: bytes, ids: str = "ids", decoded: str =
 
     def make(batch: pa.RecordBatch) -> pa.Array:
         labels = pa.array(_automaton(key, shared.value).labels, pa.large_string())
-        tokens = batch.column(place).cast(pa.large_list(pa.int32()))
+        tokens = batch.column(place)
         offsets = pc.subtract(tokens.offsets, tokens.offsets[0])
-        spelled = pa.LargeListArray.from_arrays(offsets, labels.take(tokens.flatten()))
-        return pc.if_else(tokens.is_valid(), pc.binary_join(spelled, " "), None).cast(pa.string())
+        spelled = pa.ListArray.from_arrays(offsets, labels.take(tokens.flatten()))
+        joined = pc.binary_join(spelled, pa.scalar(" ", pa.large_string()))
+        return pc.if_else(tokens.is_valid(), joined, None).cast(pa.string())
 
     return with_column(docs, decoded, StringType(), make)
