@@ -9,8 +9,9 @@ shrinks in steps, none of which loses a link:
 3. The sets left are ordered by frequency of their shingles, sorted, and cut into blocks. In
    each block a prefix tree finds all links (see ``prefix_tree``).
 4. Across blocks, a set is sent only to blocks that hold one of its rarest shingles (one of which
-   any linked set must have) in another group. First only one set of each group goes, which
-   joins the parts of large groups; then all that are still apart go.
+   any linked set must have) in another group. First only one set of each group goes, and only to
+   the first block with the shingle, which joins the parts of large groups; then all that are
+   still apart go.
 
 Links inside a group are not listed: once a set has a link into a group, further ones are skipped.
 Shingles and sets are compared by hash, 48 and 64 bits long.
@@ -29,7 +30,7 @@ from tillroll.llm.prefix_tree import PrefixTree
 from tillroll.llm.shingles import TOKEN_BITS, set_digests, shingle_sets
 from tillroll.session import checkpoint_dir, default_partitions
 
-BLOCK_SETS = 1000
+BLOCK_SETS = 500
 
 
 def _summaries(docs: DataFrame, text: str, doc_id: str, words: int) -> DataFrame:
@@ -64,7 +65,7 @@ def _shared_shingles(docs: DataFrame, text: str, words: int, parts: int) -> Data
                 sets, local = np.unique(owners[here], return_inverse=True)
                 # Equal bytes of neighbours lie together, which the shuffle's compression uses.
                 planes = tokens[here].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].T.tobytes()
-                rows.append((int(p), planes, local.astype("<u4").tobytes(), digests[sets].tobytes()))
+                rows.append((int(p), planes, local.astype("<u2" if len(sets) <= 1 << 16 else "<u4").tobytes(), digests[sets].tobytes()))
             columns = list(zip(*rows)) or [(), (), (), ()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[0], pa.int32()), *[pa.array(c, pa.binary()) for c in columns[1:]]],
@@ -76,7 +77,7 @@ def _shared_shingles(docs: DataFrame, text: str, words: int, parts: int) -> Data
             wide = np.zeros((len(planes) // 6, 8), np.uint8)
             wide[:, :6] = np.frombuffer(planes, np.uint8).reshape(6, -1).T
             tokens.append(wide.view("<u8").ravel())
-            sets.append(np.frombuffer(digests, "<i8")[np.frombuffer(owners, "<u4")])
+            sets.append(np.frombuffer(digests, "<i8")[np.frombuffer(owners, f"<u{len(owners) // len(wide)}")])
         token, owner = np.concatenate(tokens), np.concatenate(sets)
         order = np.argsort(token, kind="stable")
         token, owner = token[order], owner[order]
@@ -103,7 +104,8 @@ def _sequence(column: pa.ChunkedArray | pa.Array) -> list[np.ndarray]:
 
 
 def _links_in_blocks(sets: DataFrame, percent: int) -> DataFrame:
-    """(set, group): in each partition, the smallest digest of the sets that links connect."""
+    """``sets`` with ``group``, the smallest digest of the sets that links connect in a partition, and
+    ``block``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [b for b in batches if b.num_rows]
         if not rows:
@@ -121,25 +123,46 @@ def _links_in_blocks(sets: DataFrame, percent: int) -> DataFrame:
                     count -= 1
             least = np.full(len(sets), np.iinfo(np.int64).max)
             np.minimum.at(least, group, sets)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(sets), pa.array(least[group]), pa.array(np.full(len(sets), first // (4 * BLOCK_SETS), np.int64))],
-                names=["set", "group", "piece"])
+            block = pa.array(part["_block"].to_numpy() * (1 << 32) + first)
+            done = part.drop_columns("_block").append_column("group", pa.array(least[group])).append_column("block", block)
+            yield from done.to_batches()
 
-    return sets.mapInArrow(run, "set long, group long, piece long")
+    return sets.mapInArrow(run, "set long, n long, sequence array<long>, group long, block long")
 
 
-def _links_across(placed: DataFrame, percent: int, only_first: bool) -> DataFrame:
-    """(a, b): groups joined by links between blocks."""
+def _asked_blocks(placed: DataFrame, first_only: bool, percent: int) -> DataFrame:
+    """(set, to): the blocks that each set must be compared with.
+
+    Of two groups the smaller one asks, so a large group stays where it is. With ``first_only`` one
+    set of each group asks the first block that has the shingle."""
     rare = F.size("sequence") - F.ceil(percent * F.col("n") / 100).cast("int") + 1
-    rarest = placed.select("set", "n", "group", "block", F.explode(
-        F.slice("sequence", F.size("sequence") - rare + 1, rare)).alias("shingle"))
+    weights = placed.groupBy("group").agg(F.struct(F.count(F.lit(1)).alias("sets"), F.col("group").alias("id")).alias("weight"))
+    rarest = placed.select("set", "n", "group", "block", F.slice("sequence", F.size("sequence") - rare + 1, rare).alias("rare")).join(
+        weights, "group").withColumn("shingle", F.explode("rare")).drop("rare")
     spots = rarest.groupBy("shingle", F.col("block").alias("to")).agg(
-        F.min("group").alias("_low"), F.max("group").alias("_high"), F.min("n").alias("_small"), F.max("n").alias("_large"))
-    asking = rarest.filter("set = group") if only_first else rarest
-    sent = asking.join(spots, "shingle").filter(
-        (F.col("to") < F.col("block")) & ((F.col("_low") != F.col("group")) | (F.col("_high") != F.col("group")))
-        & (F.col("_small") * percent <= 100 * F.col("n")) & (F.col("_large") * 100 >= percent * F.col("n"))
-    ).select("set", "to").distinct()
+        F.max("weight").alias("heaviest"), F.min("n").alias("small"), F.max("n").alias("large"))
+    spot = F.struct("to", "heaviest", "small", "large")
+    # A list for each shingle: sets with a passage in common have equal lists, which count once.
+    spots = spots.groupBy("shingle").agg((F.array(F.min(spot)) if first_only else F.collect_list(spot)).alias("spots"))
+    asking = rarest.filter("set = group") if first_only else rarest
+    wanted = lambda s: (
+        (s["to"] != F.col("block"))
+        & (s["heaviest.id"] != F.col("group") if first_only else s["heaviest"] > F.col("weight"))
+        & (s["small"] * percent <= 100 * F.col("n")) & (s["large"] * 100 >= percent * F.col("n")))
+    return (asking.join(spots, "shingle")
+            .select("set", F.array_sort(F.transform(F.filter("spots", wanted), lambda s: s["to"])).alias("to"))
+            .filter(F.size("to") > 0).groupBy("set").agg(F.collect_set("to").alias("to"))
+            .select("set", F.explode(F.array_distinct(F.flatten("to"))).alias("to")))
+
+
+def _renamed(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    return rows.join(roots, F.col("group") == F.col("node"), "left").withColumn(
+        "group", F.coalesce("root", "group")).drop("node", "root")
+
+
+def _links_across(placed: DataFrame, first_only: bool, percent: int) -> DataFrame:
+    """(a, b): groups joined by links between blocks."""
+    sent = _asked_blocks(placed, first_only, percent).checkpoint()
     asked = placed.join(sent, "set").select("set", "n", "group", "sequence", F.col("to").alias("block"), F.lit(True).alias("asks"))
     present = placed.join(sent.select(F.col("to").alias("block")).distinct(), "block", "left_semi").select(
         "set", "n", "group", "sequence", "block", F.lit(False).alias("asks"))
@@ -165,8 +188,10 @@ def connected(edges: DataFrame) -> DataFrame:
     Each round points the larger neighbours of a node to its smallest one, then the smaller ones,
     until nothing changes (after a number of rounds logarithmic in the number of nodes)."""
     edges = edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    if edges.isEmpty():
+        return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    state = None
     while True:
-        before = edges
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a <> b").distinct()
@@ -174,18 +199,11 @@ def connected(edges: DataFrame) -> DataFrame:
         small = large.join(lower, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a <> b")
         edges = small.unionByName(lower.select("a", F.col("m").alias("b"))).distinct().checkpoint()
         # Equal numbers and sums of hashes mean equal edges.
-        state = [d.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first() for d in (before, edges)]
-        if state[0] == state[1]:
+        before, state = state, edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if before == state:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
-def _regroup(placed: DataFrame, links: DataFrame) -> DataFrame:
-    """``placed`` with the groups that ``links`` join made one."""
-    roots = connected(links)
-    return placed.join(roots, F.col("group") == F.col("node"), "left").withColumn(
-        "group", F.coalesce("root", "group")).drop("node", "root").checkpoint()
-
-
 def components(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", words: int = 5,
                percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row: the size of its set of ``words``-word
@@ -209,14 +227,13 @@ def components(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", word
     # Similar sets begin alike and meet in one block, unless their group is larger than that.
     dealt = able.repartitionByRange(blocks, F.slice("sequence", 1, 8), "set").withColumn(
         "_block", F.spark_partition_id().cast("long")).checkpoint()
-    grouped = _links_in_blocks(dealt.drop("_block"), percent)
-    placed = dealt.join(grouped, "set").withColumn("block", F.col("_block") * (1 << 32) + F.col("piece")).drop(
-        "_block", "piece").checkpoint()
-    for only_first in (True, False):
-        placed = _regroup(placed, _links_across(placed, percent, only_first))
+    placed = _links_in_blocks(dealt, percent).checkpoint()
+    for first_only in (True, False):
+        placed = _renamed(placed, connected(_links_across(placed, first_only, percent)))
+    placed = placed.select("set", "group")
 
     # Names: the smallest document of all sets in a group.
-    named = distinct.join(placed.select("set", "group"), "set", "left").withColumn("group", F.coalesce("group", "set"))
+    named = distinct.join(placed, "set", "left").withColumn("group", F.coalesce("group", "set"))
     least = named.groupBy("group").agg(F.min("first").alias("component_id"))
     names = named.join(least, "group").select(F.col("set").alias("_set"), "component_id")
     return rows.join(names, F.col("set") == F.col("_set"), "left").select(

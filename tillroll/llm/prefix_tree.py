@@ -45,12 +45,11 @@ class PrefixTree:
 
         The walk is depth first. The overlap counted on a path is kept where paths branch, and a
         subtree is left out if the members still to come cannot make up for those missed."""
+        place = np.minimum(np.searchsorted(self.members, sequence), len(self.members) - 1)
         found = np.zeros(len(self.members), np.int32)
-        place = np.searchsorted(self.members, sequence)
-        place = place[(place < len(self.members))]
-        known = place[np.isin(self.members[place], sequence)]
-        found[known] = 1
-        hits = np.concatenate([[0], np.cumsum(found[self.nodes])]).tolist()
+        found[place[self.members[place] == sequence]] = 1
+        hits = np.zeros(len(self.nodes) + 1, np.int64)
+        np.cumsum(found[self.nodes], out=hits[1:])
         percent, own = self.percent, len(sequence)
         path: list[tuple[int, int, int]] = []  # depth, first node and overlap where a tail starts
         i, count = 0, len(self.order)
@@ -61,14 +60,14 @@ class PrefixTree:
             overlap = 0
             if path and depth:
                 from_depth, node, before = path[-1]
-                overlap = before + hits[node + depth - from_depth] - hits[node]
+                overlap = before + int(hits[node + depth - from_depth] - hits[node])
             most = overlap + min(own - overlap, self.longest[i] - depth)
             if (100 + percent) * most < percent * (size + self.smallest[i]):
                 i = self.end[i]
                 continue
             path.append((depth, self.at[i], overlap))
             number = self.order[i]
-            overlap += hits[self.at[i + 1]] - hits[self.at[i]]
+            overlap += int(hits[self.at[i + 1]] - hits[self.at[i]])
             if (100 + percent) * overlap >= percent * (size + self.sizes[i]) and not skip(number):
                 yield number
             i += 1
