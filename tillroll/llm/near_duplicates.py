@@ -147,7 +147,7 @@ def _asked_blocks(placed: DataFrame, first_only: bool, percent: int) -> DataFram
     asking = rarest.filter("set = group") if first_only else rarest
     wanted = lambda s: (
         (s["to"] != F.col("block"))
-        & (s["heaviest.id"] != F.col("group") if first_only else s["heaviest"] > F.col("weight"))
+        & (s["heaviest"]["id"] != F.col("group") if first_only else s["heaviest"] > F.col("weight"))
         & (s["small"] * percent <= 100 * F.col("n")) & (s["large"] * 100 >= percent * F.col("n")))
     return (asking.join(spots, "shingle")
             .select("set", F.array_sort(F.transform(F.filter("spots", wanted), lambda s: s["to"])).alias("to"))
