@@ -27,8 +27,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 from tillroll.llm.arrow import with_column
 
-KEPT_WORDS = 500_000
-KEPT_ARCS = 1_000_000
+KEPT_WORDS = 300_000
+KEPT_ARCS = 300_000
 END = "</w>"
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -47,9 +47,6 @@ class Automaton:
         spec = json.loads(content)
         self.ids: dict[str, int] = spec["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.labels = [""] * (1 + max([*self.ids.values(), *self.special.values()]))
-        for label, i in [*self.ids.items(), *self.special.items()]:
-            self.labels[i] = label
         self.pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.letters = _byte_letters()
@@ -173,6 +170,16 @@ def read_vocabulary(name: str = "word_bpe_49k.json", folder: str | None = None)
         return file.read()
 
 
+def labels(vocabulary: bytes) -> list[str]:
+    """The label of each token id."""
+    spec = json.loads(vocabulary)
+    ids = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    out = [""] * (1 + max(ids.values()))
+    for label, i in ids.items():
+        out[i] = label
+    return out
+
+
 def encode(docs: DataFrame, vocabulary: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add ``ids``, the token ids of the whole text. NULL text gives no tokens."""
     shared, key = docs.sparkSession.sparkContext.broadcast(vocabulary), hash(vocabulary)
@@ -191,14 +198,13 @@ def encode(docs: DataFrame, vocabulary: bytes, text: str = "text", ids: str = "i
 def decode(docs: DataFrame, vocabulary: bytes, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """Add ``decoded``, the labels of the arcs that ``ids`` name, joined by spaces. NULL ids give
     NULL; an id outside the vocabulary fails the job."""
-    shared, key = docs.sparkSession.sparkContext.broadcast(vocabulary), hash(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(labels(vocabulary))
     place = docs.columns.index(ids)
 
     def make(batch: pa.RecordBatch) -> pa.Array:
-        labels = pa.array(_automaton(key, shared.value).labels, pa.large_string())
         tokens = batch.column(place)
         offsets = pc.subtract(tokens.offsets, tokens.offsets[0])
-        spelled = pa.ListArray.from_arrays(offsets, labels.take(tokens.flatten()))
+        spelled = pa.ListArray.from_arrays(offsets, pa.array(shared.value, pa.large_string()).take(tokens.flatten()))
         joined = pc.binary_join(spelled, pa.scalar(" ", pa.large_string()))
         return pc.if_else(tokens.is_valid(), joined, None).cast(pa.string())
 
