@@ -23,9 +23,9 @@ def amount_is_missing(text: str | Column) -> Column:
 
 
 def amount_is_valid(text: str | Column) -> Column:
-    """True when the text is missing or a decimal number."""
+    """True when the text is missing, or a decimal number that the money type can hold."""
     t = _col(text)
-    return amount_is_missing(t) | t.rlike(AMOUNT_PATTERN)
+    return amount_is_missing(t) | try_parse_amount(t).isNotNull()
 
 
 def try_parse_amount(text: str | Column) -> Column:
@@ -36,10 +36,10 @@ def try_parse_amount(text: str | Column) -> Column:
 
 
 def parse_amount(text: str | Column, what: str = "sales") -> Column:
-    """Like try_parse_amount, but fails the running job on text that is not a number."""
+    """Like try_parse_amount, but fails the running job on text that is no number or too large."""
     t = _col(text)
     return F.when(amount_is_missing(t), F.lit(None).cast(MONEY)).when(
-        t.rlike(AMOUNT_PATTERN), try_parse_amount(t)).otherwise(
+        try_parse_amount(t).isNotNull(), try_parse_amount(t)).otherwise(
         F.raise_error(F.concat(F.lit(f"invalid {what}: "), t)).cast(MONEY))
 
 

@@ -20,7 +20,7 @@ MERGED_COLUMNS = ["row_id", "order_id", "order_date", "customer_id", "product_id
 
 def normalized_corrections(corrections: DataFrame) -> DataFrame:
     """Corrections with op trimmed and lower-cased; rows with any other op are dropped."""
-    op = F.lower(F.trim(F.col("op")))
+    op = F.lower(F.regexp_replace("op", "^\\s+|\\s+$", ""))
     return (corrections.select("correction_id", "row_id", op.alias("op"), "sales", "changed_at")
             .where(F.col("op").isin("update", "delete")))
 

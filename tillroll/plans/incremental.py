@@ -59,8 +59,11 @@ def _new_members(lines: DataFrame, existing: DataFrame | None, dim: str) -> Data
 
 
 def load_increment(store: TableStore, lines: DataFrame, load_id: int) -> None:
-    """Add typed staging ``lines`` to the stored star as load ``load_id``."""
+    """Add typed staging ``lines`` to the stored star as load ``load_id``. Without lines
+    nothing is written."""
     spark = lines.sparkSession
+    if lines.isEmpty():
+        return
     for dim in ("dimcustomer", "dimproduct"):
         _write(store, dim, _new_members(lines, _existing(spark, store, dim, load_id), dim), load_id)
     dates = calendar_rows(lines.select(F.col("order_date").alias("fulldate")).distinct())

@@ -23,8 +23,11 @@ STAGING_COLUMNS = ["row_id", "order_id", "order_date", "customer_id", "customer_
 
 def staging_lines(order_lines: DataFrame) -> DataFrame:
     """Typed lines; a missing or impossible order_date, or amount text that is not a number,
-    fails the job when that row is evaluated (no separate pass over the data)."""
-    return order_lines.select(
+    fails the job when that row is evaluated (no separate pass over the data). The check is a filter,
+    so it also holds for jobs that use neither column."""
+    usable = F.when(parse_day_first("order_date").isNull() | ~amount_is_valid("sales"),
+                    F.raise_error(F.concat(F.lit("invalid sales: "), F.col("sales"))).cast("boolean")).otherwise(True)
+    return order_lines.where(usable).select(
         F.col("row_id").cast("long").alias("row_id"),
         "order_id",
         parse_day_first("order_date").alias("order_date"),
