@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
+ROWS = 1000  # rows turned into Python objects at once
+
 
 def with_column(df: DataFrame, name: str, kind, make: Callable[[pa.RecordBatch], pa.Array]) -> DataFrame:
     """``df`` with column ``name`` of type ``kind`` made from each batch; an equal-named column
@@ -17,7 +19,7 @@ def with_column(df: DataFrame, name: str, kind, make: Callable[[pa.RecordBatch],
     kept = [f.name for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, ROWS) for b in batches for at in range(0, b.num_rows, ROWS)):
             columns = [batch.column(i) for i, f in enumerate(batch.schema) if f.name in kept]
             yield pa.RecordBatch.from_arrays([*columns, make(batch)], names=[*kept, name])
 
