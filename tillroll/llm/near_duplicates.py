@@ -45,7 +45,8 @@ def _summaries(docs: DataFrame, text: str, doc_id: str, words: int) -> DataFrame
 
 
 def _shared_shingles(docs: DataFrame, text: str, words: int, parts: int) -> DataFrame:
-    """(set, shingle, frequency) of all shingles that are in at least two different sets.
+    """(set, members) with the (frequency, shingle) of all shingles that are in at least two different
+    sets; a row for each set and part of the hash range.
 
     The shingles of a batch travel as a few byte strings, one for each part of the hash range."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,11 +90,18 @@ def _shared_shingles(docs: DataFrame, text: str, words: int, parts: int) -> Data
         fresh = np.r_[True, (token[1:] != token[:-1]) | (owner[1:] != owner[:-1])][:len(token)]
         token, owner = token[fresh], owner[fresh]
         _, place, frequency = np.unique(token, return_inverse=True, return_counts=True)
-        keep = frequency[place] > 1
-        return pa.table({"set": owner[keep], "shingle": token[keep].astype(np.int64), "frequency": frequency[place][keep]})
+        frequency = frequency[place]
+        keep = np.flatnonzero(frequency > 1)
+        keep = keep[np.argsort(owner[keep], kind="stable")]
+        sets, starts = np.unique(owner[keep], return_index=True)
+        members = pa.StructArray.from_arrays(
+            [pa.array(frequency[keep]), pa.array(token[keep].astype(np.int64))], names=["frequency", "shingle"])
+        lists = pa.ListArray.from_arrays(pa.array(np.r_[starts, len(keep)], pa.int32()), members)
+        found = pa.table({"set": sets, "members": lists})
+        return pa.concat_tables([found.slice(at, BLOCK_SETS) for at in range(0, max(1, len(found)), BLOCK_SETS)])
 
     packed = docs.select(text).mapInArrow(pack, "part int, shingles binary, owners binary, sets binary")
-    return packed.groupBy("part").applyInArrow(count, "set long, shingle long, frequency long")
+    return packed.groupBy("part").applyInArrow(count, "set long, members array<struct<frequency: long, shingle: long>>")
 
 
 def _sequence(column: pa.ChunkedArray | pa.Array) -> list[np.ndarray]:
@@ -218,8 +226,9 @@ def components(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", word
     rows = _summaries(docs, text, doc_id, words).checkpoint()
     distinct = rows.filter("set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("first"), F.max("n").alias("n"))
 
-    shared = _shared_shingles(docs, text, words, parts).groupBy("set").agg(
-        F.sort_array(F.collect_list(F.struct("frequency", "shingle")), asc=False).alias("sequence"))
+    # The shuffle comes first, so that no aggregation competes for memory with the sort that feeds Python.
+    shared = _shared_shingles(docs, text, words, parts).repartition("set").groupBy("set").agg(
+        F.sort_array(F.flatten(F.collect_list("members")), asc=False).alias("sequence"))
     able = shared.join(distinct.select("set", "n"), "set").filter(
         100 * F.size("sequence") >= percent * F.col("n")).select(
         "set", "n", F.transform("sequence", lambda s: s["shingle"]).alias("sequence")).checkpoint()

@@ -8,7 +8,7 @@ import pyarrow as pa
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15 | 1
 _PIECE = 1 << 20  # bytes hashed at once; a longer word is hashed alone
-_TEXT = 8 << 20  # bytes of text handled at once; a longer text is handled alone
+_TEXT = 1 << 19  # bytes of text handled at once; a longer text is handled alone
 TOKEN_BITS = 48
 
 
@@ -77,7 +77,8 @@ def _shingles(data: np.ndarray, offsets: np.ndarray, words: int) -> np.ndarray:
         full &= same
     first = np.r_[True, owner[1:] != owner[:-1]]
     keep = full | first  # a text of fewer words is one shingle
-    return np.unique((mix(total[keep]) >> _U(16) << _U(16)) | owner[keep].astype(_U))
+    found = np.sort((mix(total[keep]) >> _U(16) << _U(16)) | owner[keep].astype(_U))
+    return found[np.r_[True, found[1:] != found[:-1]]]
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
