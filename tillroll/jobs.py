@@ -16,7 +16,7 @@ from tillroll.plans import (approx, corrections, extract, forecast, incremental,
                            quality, reports, rfm, seasonal, star)
 from tillroll.plans.staging import staging_lines as _staging
 from tillroll.plans.staging import validate_lines
-from tillroll.plans.star import Star, build_star
+from tillroll.plans.star import Star, build_star, line_star
 from tillroll.sources import landed
 from tillroll.sources.csv_export import write_csv
 from tillroll.sources.store import TableStore, default_root
@@ -32,7 +32,8 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _star(spark: SparkSession, data_dir: str) -> Star:
-    return build_star(_lines(spark, data_dir))
+    """What reports read; they need no stored keys."""
+    return line_star(_lines(spark, data_dir))
 
 
 def store_for(spark: SparkSession, data_dir: str) -> TableStore:
@@ -182,8 +183,8 @@ def rfm_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
-    before = build_star(lines.where(F.col("order_date") <= F.lit("2021-12-31").cast("date")))
-    return rfm.rfm_segment_migration(before, "2022-01-01", build_star(lines), AS_OF)
+    before = line_star(lines.where(F.col("order_date") <= F.lit("2021-12-31").cast("date")))
+    return rfm.rfm_segment_migration(before, "2022-01-01", line_star(lines), AS_OF)
 
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,7 +245,7 @@ def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _store_one(spark, data_dir, "factsales", _star(spark, data_dir).factsales)
+    return _store_one(spark, data_dir, "factsales", build_star(_lines(spark, data_dir)).factsales)
 
 
 def sales_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,7 +314,7 @@ def corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corrected_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.revenue_by_category(build_star(_merged(spark, data_dir)))
+    return reports.revenue_by_category(line_star(_merged(spark, data_dir)))
 
 
 def report_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,9 @@ from tillroll.operators.joins import join_on_keys
 from tillroll.operators.series import fill_grid
 from tillroll.operators.trend import (fit_trend_season, forecast_trend_season, smoothed_level,
                                       with_time_index)
-from tillroll.plans.reports import REVENUE, key_to_date, month_of_key
+from tillroll.plans.reports import REVENUE, key_to_date, monthly_by_product
 from tillroll.plans.star import Star
+from tillroll.session import checkpoint_dir
 
 
 
@@ -24,29 +25,23 @@ def _zero():
     return F.lit(0).cast(REVENUE)
 
 
-def _month_bounds(star: Star):
-    """First and last month with any line, as scalar subqueries."""
-    lo = star.factsales.select(F.trunc(key_to_date(F.min("datekey")), "month")).scalar()
-    hi = star.factsales.select(F.trunc(key_to_date(F.max("datekey")), "month")).scalar()
-    return lo, hi
+def _monthly_series(star: Star, attr: str) -> DataFrame:
+    """Gap-free monthly revenue per ``attr`` of the products, from the first to the last month with lines.
 
-
-def _monthly_by(star: Star, dim: DataFrame, dim_key: str, attr: str) -> DataFrame:
-    parts = (star.factsales.groupBy(dim_key, month_of_key("datekey").alias("_ym"))
-             .agg(F.sum("totalsales").alias("_rev")))
-    joined = parts.join(dim.select(dim_key, attr), dim_key)
-    return (joined.groupBy(attr, "_ym").agg(F.sum("_rev").cast(REVENUE).alias("revenue"))
-            .select(attr, F.to_date(F.col("_ym").cast("string"), "yyyyMM").alias("period_start"),
-                    F.coalesce("revenue", _zero()).alias("revenue")))
+    The months with lines are stored first: the bounds, the series and every use of the result read
+    that small table instead of the lines."""
+    checkpoint_dir(star.factsales.sparkSession)
+    values = (monthly_by_product(star, attr).groupBy(attr, "_ym").agg(F.sum("_rev").cast(REVENUE).alias("revenue"))
+              .select(attr, F.to_date(F.col("_ym").cast("string"), "yyyyMM").alias("period_start"),
+                      F.coalesce("revenue", _zero()).alias("revenue"))).checkpoint()
+    lo, hi = (values.select(f("period_start")).scalar() for f in (F.min, F.max))
+    return fill_grid(values, values.select(attr).distinct(), [attr], "period_start", "revenue", lo, hi,
+                     "1 month", _zero())
 
 
 def sales_time_series(star: Star) -> DataFrame:
     """Gap-free monthly revenue per product category (NULL category is one series)."""
-    lo, hi = _month_bounds(star)
-    values = _monthly_by(star, star.dimproduct, "productkey", "category")
-    series = star.dimproduct.select("category").distinct()
-    return fill_grid(values, series, ["category"], "period_start", "revenue", lo, hi,
-                     "1 month", _zero()).orderBy(F.col("category").asc_nulls_last(), "period_start")
+    return _monthly_series(star, "category").orderBy(F.col("category").asc_nulls_last(), "period_start")
 
 
 def daily_sales_series(star: Star) -> DataFrame:
@@ -113,11 +108,7 @@ def forecast_backtest(star: Star, holdout: int = 12) -> DataFrame:
 
 def product_forecast(star: Star, horizon: int = 3) -> DataFrame:
     """Trend plus mean monthly residual per product, over gap-free monthly series."""
-    lo, hi = _month_bounds(star)
-    values = _monthly_by(star, star.dimproduct, "productkey", "productid")
-    series = star.dimproduct.select("productid")
-    filled = _as_y(fill_grid(values, series, ["productid"], "period_start", "revenue", lo, hi,
-                             "1 month", _zero()))
+    filled = _as_y(_monthly_series(star, "productid"))
     fit, season = fit_trend_season(filled, ["productid"])
     return forecast_trend_season(fit, season, ["productid"], horizon)
 

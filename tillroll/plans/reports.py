@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import period_label
 from tillroll.functions.money import growth_pct, share_pct
-from tillroll.plans.star import Star
+from tillroll.plans.star import Star, calendar_columns, number_customers
 
 REVENUE = "decimal(28,2)"
 
@@ -23,14 +23,36 @@ def _total(c: str | Column) -> Column:
     return F.sum(c).cast(REVENUE)
 
 
-def fact_partials(fact: DataFrame, keys: list[str | Column]) -> DataFrame:
-    """Revenue, profit, line and order-id counts per ``keys``: the pre-aggregation step."""
-    return fact.groupBy(*keys).agg(
-        F.sum("totalsales").alias("_rev"),
-        F.sum("totalprofit").alias("_profit"),
-        F.count(F.lit(1)).alias("_lines"),
-        F.count("orderid").alias("_orders"),
-    )
+def _partials() -> list[Column]:
+    """Revenue, profit, line and order-id counts: what the pre-aggregation step keeps."""
+    return [F.sum("totalsales").alias("_rev"), F.sum("totalprofit").alias("_profit"),
+            F.count(F.lit(1)).alias("_lines"), F.count("orderid").alias("_orders")]
+
+
+def by_member(star: Star, name: str, cols: list[str], aggs: list[Column]) -> DataFrame:
+    """``aggs`` over the lines of each member of the dimension ``name`` (customer or product), with its
+    attributes ``cols``. Lines that carry attributes are read once; others meet the dimension
+    after they are aggregated."""
+    key = f"{name}key"
+    if not star.numbered:
+        return star.factsales.groupBy(key).agg(F.min(name).alias("_first"), *aggs).select(
+            "*", *[F.col("_first")[c].alias(c) for c in cols]).drop("_first")
+    dimension = star.dimcustomer if name == "customer" else star.dimproduct
+    return star.factsales.groupBy(key).agg(*aggs).join(dimension.select(key, *cols), key)
+
+
+def monthly_by_product(star: Star, col: str) -> DataFrame:
+    """(productkey, ``col``, _ym, _rev): revenue of each product in each month with lines."""
+    month = month_of_key("datekey").alias("_ym")
+    if star.numbered:
+        parts = star.factsales.groupBy("productkey", month).agg(F.sum("totalsales").alias("_rev"))
+        return parts.join(star.dimproduct.select("productkey", col), "productkey")
+    parts = star.factsales.groupBy("productkey", month).agg(
+        F.sum("totalsales").alias("_rev"), F.min("product").alias("_first"))
+    # A list is bounded by the months of the calendar.
+    return (parts.groupBy("productkey")
+            .agg(F.min("_first")[col].alias(col), F.collect_list(F.struct("_ym", "_rev")).alias("_months"))
+            .select("productkey", col, F.inline("_months")))
 
 
 def key_to_date(datekey: str | Column) -> Column:
@@ -46,18 +68,17 @@ def month_of_key(datekey: str | Column) -> Column:
 
 
 def _by_product(star: Star, cols: list[str]) -> DataFrame:
-    parts = fact_partials(star.factsales, ["productkey"])
-    return parts.join(star.dimproduct.select("productkey", *cols), "productkey")
+    return by_member(star, "product", cols, _partials())
 
 
 def _by_customer(star: Star, cols: list[str]) -> DataFrame:
-    parts = fact_partials(star.factsales, ["customerkey"])
-    return parts.join(star.dimcustomer.select("customerkey", *cols), "customerkey")
+    return by_member(star, "customer", cols, _partials())
 
 
 def _by_date(star: Star, cols: list[str]) -> DataFrame:
-    parts = fact_partials(star.factsales, ["datekey"])
-    return parts.join(star.dimdate.select("datekey", *cols), "datekey")
+    """Partials per day; the calendar attributes follow from the date key."""
+    days = star.factsales.groupBy("datekey").agg(*_partials())
+    return days.select("*", *calendar_columns(key_to_date("datekey"))).select("datekey", *cols, "_rev", "_profit", "_lines", "_orders")
 
 
 def revenue_by_category(star: Star, count_order_ids: bool = False,
@@ -204,10 +225,7 @@ def category_monthly_revenue(star: Star) -> DataFrame:
     """(category, year, monthofyear, revenue) for every category-month with lines.
 
     The fact is reduced to (product, month) before the product join."""
-    parts = (star.factsales.groupBy("productkey", month_of_key("datekey").alias("_ym"))
-             .agg(F.sum("totalsales").alias("_rev")))
-    joined = parts.join(star.dimproduct.select("productkey", "category"), "productkey")
-    return (joined.groupBy("category", "_ym").agg(_total("_rev").alias("revenue"))
+    return (monthly_by_product(star, "category").groupBy("category", "_ym").agg(_total("_rev").alias("revenue"))
             .select("category", F.floor(F.col("_ym") / 100).cast("int").alias("year"),
                     (F.col("_ym") % 100).cast("int").alias("monthofyear"), "revenue"))
 
@@ -223,10 +241,10 @@ def mom_growth_by_category(star: Star) -> DataFrame:
 
 def cumulative_revenue_by_region(star: Star) -> DataFrame:
     """Daily revenue and running total per first-seen customer region."""
-    fact = star.factsales.select("customerkey", "datekey", "totalsales")
-    joined = fact.join(star.dimcustomer.select("customerkey", "region"), "customerkey")
-    daily = (joined.groupBy("region", "datekey").agg(_total("totalsales").alias("daily_revenue"))
-             .join(star.dimdate.select("datekey", "fulldate"), "datekey"))
+    parts = star.factsales.groupBy("customerkey", "datekey").agg(F.sum("totalsales").alias("_rev"))
+    joined = parts.join(star.dimcustomer.select("customerkey", "region"), "customerkey")
+    daily = (joined.groupBy("region", "datekey").agg(_total("_rev").alias("daily_revenue"))
+             .withColumn("fulldate", key_to_date("datekey")))
     w = (Window.partitionBy("region").orderBy("fulldate")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (daily.select("region", "fulldate", "daily_revenue",
@@ -271,11 +289,11 @@ def revenue_by_segment(star: Star) -> DataFrame:
 def category_region_revenue(star: Star) -> DataFrame:
     """Revenue matrix of product category by customer region.
 
-    Lines are reduced to (customer, category) before the customer join."""
-    with_cat = star.factsales.select("customerkey", "productkey", "totalsales").join(
-        star.dimproduct.select("productkey", "category"), "productkey")
-    parts = with_cat.groupBy("customerkey", "category").agg(
+    Lines are reduced to (customer, product), then to (customer, category), before each join."""
+    pairs = star.factsales.groupBy("customerkey", "productkey").agg(
         F.sum("totalsales").alias("_rev"), F.count(F.lit(1)).alias("_lines"))
+    parts = pairs.join(star.dimproduct.select("productkey", "category"), "productkey").groupBy(
+        "customerkey", "category").agg(F.sum("_rev").alias("_rev"), F.sum("_lines").alias("_lines"))
     joined = parts.join(star.dimcustomer.select("customerkey", "region"), "customerkey")
     return (joined.groupBy("category", "region")
             .agg(_total("_rev").alias("revenue"), F.sum("_lines").cast("long").alias("lines"))
@@ -329,9 +347,7 @@ def customer_summary(star: Star) -> DataFrame:
         F.count("orderid").alias("orders"), F.sum("_lines").cast("long").alias("lines"),
         _total("_rev").alias("revenue"))
     dim = star.dimcustomer.select("customerkey", "customerid", "customername", "region")
-    return (per_customer.join(dim, "customerkey")
-            .select("customerkey", "customerid", "customername", "region",
-                    key_to_date("_first").alias("first_purchase"),
-                    key_to_date("_last").alias("last_purchase"),
-                    "orders", "lines", "revenue")
-            .orderBy("customerkey"))
+    profiles = per_customer.join(dim, "customerkey").select(
+        "customerkey", "customerid", "customername", "region", key_to_date("_first").alias("first_purchase"),
+        key_to_date("_last").alias("last_purchase"), "orders", "lines", "revenue")
+    return number_customers(star, profiles).select(*profiles.columns).orderBy("customerkey")

@@ -14,22 +14,27 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.labels import rfm_label, segment_position
 from tillroll.operators.ranking import with_tile
-from tillroll.plans.reports import REVENUE, key_to_date
-from tillroll.plans.star import Star
+from tillroll.plans.reports import REVENUE, by_member, key_to_date
+from tillroll.plans.star import Star, number_customers
 
 METRIC_COLUMNS = ["customerkey", "last_purchase", "frequency", "monetary", "recency_days"]
 SCORE_COLUMNS = METRIC_COLUMNS + ["r_score", "f_score", "m_score", "rfm_segment"]
 
 
-def rfm_metrics(star: Star, as_of: dt.date | str) -> DataFrame:
-    """Last purchase, line count, spend and days since the last purchase per buying customer."""
-    per_customer = star.factsales.groupBy("customerkey").agg(
-        F.max("datekey").alias("_last"), F.count(F.lit(1)).alias("frequency"),
-        F.sum("totalsales").cast(REVENUE).alias("monetary"))
+def _metrics(star: Star, as_of: dt.date | str, cols: list[str]) -> DataFrame:
+    """The metrics of each buying customer with the customer's attributes ``cols``."""
+    aggs = [F.max("datekey").alias("_last"), F.count(F.lit(1)).alias("frequency"),
+            F.sum("totalsales").cast(REVENUE).alias("monetary")]
+    per_customer = by_member(star, "customer", cols, aggs) if cols else star.factsales.groupBy("customerkey").agg(*aggs)
     as_of_col = F.lit(str(as_of)).cast("date")
-    return per_customer.select(
+    return number_customers(star, per_customer).select(
         "customerkey", key_to_date("_last").alias("last_purchase"), "frequency", "monetary",
-        F.datediff(as_of_col, key_to_date("_last")).cast("int").alias("recency_days"))
+        F.datediff(as_of_col, key_to_date("_last")).cast("int").alias("recency_days"), *cols)
+
+
+def rfm_metrics(star: Star, as_of: dt.date | str) -> DataFrame:
+    """Last purchase, line count, spend and days since the last purchase per buying customer."""
+    return _metrics(star, as_of, [])
 
 
 def score(metrics: DataFrame, group: list[str] = ()) -> DataFrame:
@@ -88,9 +93,7 @@ def segment_counts(segments: DataFrame) -> DataFrame:
 
 def rfm_by_region(star: Star, as_of: dt.date | str) -> DataFrame:
     """Quartile scores cut separately within each first-seen customer region."""
-    metrics = rfm_metrics(star, as_of).join(
-        star.dimcustomer.select("customerkey", "region"), "customerkey")
-    scored = score(metrics, ["region"])
+    scored = score(_metrics(star, as_of, ["region"]), ["region"])
     return (scored.select("customerkey", "region", "recency_days", "frequency", "monetary",
                           "r_score", "f_score", "m_score")
             .orderBy("customerkey"))
@@ -101,9 +104,8 @@ def rfm_segment_migration(before: Star, before_as_of, after: Star, after_as_of)
     high means good; customers absent from the first snapshot come from New. Customers are
     matched by customer id, the NULL id being one customer."""
     def labelled(star: Star, as_of) -> DataFrame:
-        seg = label_segments(score(rfm_metrics(star, as_of)), high_is_best=True)
-        return seg.join(star.dimcustomer.select("customerkey", "customerid"), "customerkey").select(
-            "customerid", "segment_label")
+        metrics = _metrics(star, as_of, ["customerid"])
+        return label_segments(score(metrics), high_is_best=True).select("customerid", "segment_label")
     old = labelled(before, before_as_of).withColumnRenamed("segment_label", "from_segment")
     new = labelled(after, after_as_of).withColumnRenamed("segment_label", "to_segment")
     moved = new.join(old, new["customerid"].eqNullSafe(old["customerid"]), "left")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import date_key, is_weekend, month_name, weekday_name
@@ -36,6 +36,7 @@ class Star:
     dimcustomer: DataFrame
     dimproduct: DataFrame
     factsales: DataFrame
+    numbered: bool = True  # False: keys are the ids themselves, see line_star
 
     def tables(self) -> dict[str, DataFrame]:
         return {"dimdate": self.dimdate, "dimcustomer": self.dimcustomer,
@@ -45,8 +46,12 @@ class Star:
 def calendar_rows(dates: DataFrame, date_col: str = "fulldate") -> DataFrame:
     """Calendar attributes for a one-column DataFrame of dates."""
     d = F.col(date_col)
-    return dates.select(
-        date_key(d).alias("datekey"),
+    return dates.select(date_key(d).alias("datekey"), *calendar_columns(d))
+
+
+def calendar_columns(d: Column) -> list[Column]:
+    """The calendar attributes of a date."""
+    return [
         d.alias("fulldate"),
         F.year(d).cast("int").alias("year"),
         F.quarter(d).cast("int").alias("quarter"),
@@ -54,7 +59,7 @@ def calendar_rows(dates: DataFrame, date_col: str = "fulldate") -> DataFrame:
         month_name(d).alias("monthname"),
         weekday_name(d).alias("dayofweek"),
         is_weekend(d).alias("isweekend"),
-    )
+    ]
 
 
 def dim_date(lines: DataFrame) -> DataFrame:
@@ -117,6 +122,35 @@ def build_star(lines: DataFrame, order: str = "row_id") -> Star:
                 factsales=fact_sales(lines, dimcustomer, dimproduct))
 
 
+def line_star(lines: DataFrame, order: str = "row_id") -> Star:
+    """A star for reports straight from staging lines: no key is looked up for a line.
+
+    Members are keyed by id as text that sorts like the numbered keys, NULL last. Each line carries its
+    own ``customer`` and ``product`` attributes after its place in the source order, so the least of
+    them in a group of one member's lines holds the member's attributes. Dimensions are only
+    computed by a report that reads them."""
+    key = lambda c: F.coalesce(F.concat(F.lit("0"), c), F.lit("1"))
+    customer = F.struct(order, F.col("customer_id").alias("customerid"), F.col("customer_name").alias("customername"),
+                        "segment", "region", "state", "city")
+    product = F.struct(order, F.col("product_id").alias("productid"), F.col("product_name").alias("productname"),
+                       "category", F.col("sub_category").alias("subcategory"))
+    fact = lines.select(
+        date_key("order_date").alias("datekey"), key("customer_id").alias("customerkey"),
+        key("product_id").alias("productkey"), F.col("order_id").alias("orderid"),
+        F.col("sales").alias("totalsales"), F.lit(None).cast("decimal(18,2)").alias("totalprofit"),
+        customer.alias("customer"), product.alias("product"))
+    members = lambda name: fact.groupBy(f"{name}key").agg(F.min(name).alias("_m")).select(f"{name}key", "_m.*").drop(order)
+    return Star(dimdate=dim_date(lines), dimcustomer=members("customer"), dimproduct=members("product"),
+                factsales=fact, numbered=False)
+
+
+def number_customers(star: Star, rows: DataFrame) -> DataFrame:
+    """``rows``, one for each customer of the star, with the numbered ``customerkey``."""
+    if star.numbered:
+        return rows
+    return dense_keys(rows.withColumnRenamed("customerkey", "_id"), "_id", "customerkey").drop("_id")
+
+
 def read_star(store: TableStore) -> Star:
     """The stored star."""
     return Star(**{name: store.read(name) for name in STAR_TABLES})
