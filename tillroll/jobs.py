@@ -5,6 +5,7 @@ DataFrame. Jobs that store tables write under the warehouse root of that landing
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,10 +37,12 @@ def _star(spark: SparkSession, data_dir: str) -> Star:
     return line_star(_lines(spark, data_dir))
 
 
-def store_for(spark: SparkSession, data_dir: str) -> TableStore:
-    """The warehouse of a landing area, named after its folder."""
-    name = os.path.basename(os.path.normpath(data_dir)) or "default"
-    return TableStore(spark, default_root(spark, name))
+def store_for(spark: SparkSession, data_dir: str, suffix: str = "") -> TableStore:
+    """The warehouse of a landing area, named after its folder and its whole path, so that
+    equal-named folders do not share one."""
+    path = os.path.normpath(data_dir)
+    digest = hashlib.sha256(path.encode()).hexdigest()[:10]
+    return TableStore(spark, default_root(spark, f"{os.path.basename(path)}-{digest}{suffix}"))
 
 
 def staging_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,10 +299,8 @@ def extract_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the star of the CSV deliveries into its own warehouse (``<landing>_csv``)."""
-    name = os.path.basename(os.path.normpath(data_dir)) + "_csv"
-    return load.csv_extract_load(spark, landed.extract_files(spark, data_dir),
-                                 TableStore(spark, default_root(spark, name)))
+    """Load the star of the CSV deliveries into its own warehouse (suffix ``_csv``)."""
+    return load.csv_extract_load(spark, landed.extract_files(spark, data_dir), store_for(spark, data_dir, "_csv"))
 
 
 def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,8 +347,7 @@ INCREMENT_CUTOFF = "2022-01-01 00:00:00"
 def incremental_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """First load: lines landed before the cutoff; increment: lines at or after it.
     Returns the final customer dimension."""
-    name = os.path.basename(os.path.normpath(data_dir)) + "_incremental"
-    store = TableStore(spark, default_root(spark, name))
+    store = store_for(spark, data_dir, "_incremental")
     raw = landed.order_lines(spark, data_dir)
     validate_lines(raw)
     cutoff = F.lit(INCREMENT_CUTOFF).cast("timestamp_ntz")
