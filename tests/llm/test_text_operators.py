@@ -110,6 +110,15 @@ def test_personal_data():
     assert pii.reconcile([(1.0, (0, 0, 5)), (3.0, (1, 4, 9)), (1.5, (2, 9, 12)), (9.0, (3, 20, 30))], [(0, 25, 26)]) == [(1, 4, 9), (2, 9, 12)]
 
 
+def test_loose_addresses_are_masked_whole(spark):
+    # Made-up addresses: a long local part, and a long domain after the window of an earlier digit.
+    texts = ["For questions please write to christopher.jones @ example.com before the end of the month, or ask at the desk.",
+             "Room 7 is open on all weekdays for every visitor of the house; write to anna @ international-conference-centre.example.com for a place"]
+    addresses = ["christopher.jones @ example.com", "anna @ international-conference-centre.example.com"]
+    rows = pii.redact(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [t.replace(a, "[email]") for t, a in zip(texts, addresses)]
+
+
 def test_nearest(spark):
     rng = random.Random(5)
     vectors = {i: [rng.randint(-5, 5) / 4 for _ in range(6)] for i in range(300)}

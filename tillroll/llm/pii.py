@@ -3,8 +3,9 @@
 ``pattern_spans`` finds e-mail addresses, IP addresses, card and phone numbers in their exact
 forms. A bidirectional LSTM with CRF transitions adds forms that the patterns miss, such as a phone
 number without its plus sign. Every kind of span holds a digit or an at sign, so only text
-around those is read by the tagger, in overlapping windows; the spans decoded from all
-windows of a text are reconciled by the choice without overlap that has the highest total score.
+around those is read by the tagger, in overlapping windows, and where a window cuts a span, it is
+read again in a window that holds more of it. The spans decoded from all windows of a text are
+reconciled by the choice without overlap that has the highest total score.
 
 Offsets are code points, ends exclusive.
 """
@@ -12,7 +13,7 @@ Offsets are code points, ends exclusive.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable
 
 import numpy as np
@@ -28,6 +29,7 @@ KINDS = ("email", "ip", "card", "phone")
 WINDOW = 96
 STEP = 48
 MARGIN = 16  # text read on either side of a digit or at sign
+EDGE = 8  # text that a window must show on either side of a span for its ends to count
 BATCH = 2048
 
 Span = tuple[int, int, int]  # kind, start, end
@@ -123,30 +125,71 @@ def reconcile(found: list[tuple[float, Span]], taken: list[Span]) -> list[Span]:
     return out[::-1]
 
 
-def _plausible(kind: int, part: str) -> bool:
-    """Whether a tagged span has what any form of its kind has."""
+def _plausible(kind: int, part: str, cut: bool = False) -> bool:
+    """Whether a tagged span has what any form of its kind has or, if it is cut, could have when read
+    whole. A cut address without its at sign is left to the window around that sign."""
+    if kind == 0:
+        return "@" in part
     digits = sum("0" <= c <= "9" for c in part)
-    return ("@" in part, part.count(".") == 3 and 4 <= digits <= 12,
-            13 <= digits <= 19 and not any(c.isalpha() for c in part),
-            9 <= digits <= 15 and not any(c.isalpha() for c in part))[kind]
+    least, most = ((4, 12), (13, 19), (9, 15))[kind - 1]
+    if cut:
+        return digits <= most
+    return least <= digits <= most and (part.count(".") == 3 if kind == 1 else not any(c.isalpha() for c in part))
 
 
 def _tagged(texts: list[str], tagger: SpanTagger) -> list[list[tuple[float, Span]]]:
-    """Scored spans that the tagger decodes, for each text. A span that a window cuts is left to the
-    window beside it."""
+    """Scored spans that the tagger decodes, for each text. A span too near to an edge of its window
+    counts only as another window shows it; if none does, a larger one is laid around it."""
     out: list[list[tuple[float, Span]]] = [[] for _ in texts]
-    windows = [(k, at) for k, text in enumerate(texts) for at in window_starts(text)]
-    for first in range(0, len(windows), BATCH):
-        part = windows[first:first + BATCH]
-        spans = tagger.decode([texts[k][at:at + WINDOW] for k, at in part])
-        for (k, at), decoded in zip(part, spans):
-            for score, kind, s, e in decoded:
-                whole = (s > 0 or at == 0) and (e < WINDOW or at + e >= len(texts[k]))
-                if whole and _plausible(kind, texts[k][at + s:at + e]):
-                    out[k].append((score, (kind, at + s, at + e)))
+    laid = [[(at, at + WINDOW) for at in window_starts(text)] for text in texts]  # none within another
+    windows = [(WINDOW, k, at) for k, of_text in enumerate(laid) for at, _ in of_text]
+    while windows:
+        wider = []
+        for size, part in _batches(windows):
+            spans = tagger.decode([texts[k][at:at + size] for _, k, at in part], size)
+            for (_, k, at), decoded in zip(part, spans):
+                for score, kind, s, e in decoded:
+                    start, end = at + s, at + e
+                    low, high = max(0, start - EDGE), min(len(texts[k]), end + EDGE)
+                    whole = at <= low and high <= at + size
+                    if not _plausible(kind, texts[k][start:end], not whole):
+                        continue
+                    if whole:
+                        out[k].append((score, (kind, start, end)))
+                    elif not _shown(laid[k], low, high):
+                        wider.append(_lay(laid[k], k, start, end))
+        windows = wider
     return out
 
 
+def _batches(windows: list[tuple[int, int, int]]) -> Iterable[tuple[int, list[tuple[int, int, int]]]]:
+    """Windows (size, text, start) of one size at a time, of bounded total length unless one alone is longer."""
+    windows, first = sorted(windows), 0
+    while first < len(windows):
+        size = windows[first][0]
+        last = min(first + max(1, BATCH * WINDOW // size), bisect_left(windows, (size + 1,)))
+        yield size, windows[first:last]
+        first = last
+
+
+def _shown(laid: list[tuple[int, int]], low: int, high: int) -> bool:
+    k = bisect_left(laid, (low + 1,)) - 1
+    return k >= 0 and laid[k][1] >= high
+
+
+def _lay(laid: list[tuple[int, int]], text: int, start: int, end: int) -> tuple[int, int, int]:
+    """A window around a span, added to ``laid`` in place of those within it."""
+    size = WINDOW
+    while size < end - start + 2 * MARGIN:
+        size *= 2
+    at = max(0, start - (size - (end - start)) // 2)
+    first = last = bisect_left(laid, (at,))
+    while last < len(laid) and laid[last][1] <= at + size:
+        last += 1
+    laid[first:last] = [(at, at + size)]
+    return size, text, at
+
+
 _SPANS = ArrayType(StructType([
     StructField("kind", IntegerType()), StructField("start", IntegerType()),
     StructField("end", IntegerType()), StructField("exact", BooleanType())]))

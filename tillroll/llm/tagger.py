@@ -142,10 +142,11 @@ class SpanTagger:
                                   / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-6)).astype("f4")
         return self
 
-    def decode(self, texts: Sequence[str]) -> list[list[tuple[float, int, int, int]]]:
+    def decode(self, texts: Sequence[str], width: int = 0) -> list[list[tuple[float, int, int, int]]]:
         """(score, kind, start, end) of the spans on each text's best path. The score is how far the
-        tags beat "outside" for each character."""
-        width = max(map(len, texts), default=0)
+        tags beat "outside" for each character. Texts are padded to ``width``, if that is more than the
+        longest has, so that a text's spans do not depend on the others."""
+        width = max(map(len, texts), default=0) and max(width, *map(len, texts))
         if not width:
             return [[] for _ in texts]
         x = classes(texts, width)
