@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from tokenizers import Tokenizer
 
-from tillroll.llm import bpe, language, mixing, near_duplicates, nearest, pii, quality, sharding, token_tree
+from tillroll.llm import bpe, hosts, language, mixing, near_duplicates, nearest, pii, quality, sharding, token_tree
 
 SCHEMA = "doc_id long, text string, source string, lang string, n_words string"
 ODD = [None, "", " \n\t ", "a b", "A  b", "x" * 5000, "é ß İ <|endoftext|> 1²", "same line\nsame line\nother", "one two three " * 60]
@@ -119,6 +119,17 @@ def test_loose_addresses_are_masked_whole(spark):
     assert [r.text for r in rows] == [t.replace(a, "[email]") for t, a in zip(texts, addresses)]
 
 
+def test_host_scores_settle(spark):
+    """A chain longer than the rounds between two looks, and a pair between which scores swing."""
+    edges = [(f"h{k}", f"h{k + 1}", 1.0) for k in range(11)] + [("a", "b", 1.0), ("b", "a", 1.0)]
+    got = {r.host: (r.trust, r.distrust) for r in hosts.propagate(
+        spark.createDataFrame(edges, "source string, target string, weight double"),
+        spark.createDataFrame([("h0", 1.0, 0.0), ("a", 1.0, 0.0), ("b", 0.0, 1.0)], "host string, trust double, distrust double")).collect()}
+    first = 0.15 / (1 - 0.85 ** 2)
+    want = {f"h{k}": (0.15 * 0.85 ** k, 0.0) for k in range(12)} | {"a": (first, 0.85 * first), "b": (0.85 * first, first)}
+    assert got.keys() == want.keys() and all(got[h] == pytest.approx(want[h], rel=1e-5) for h in want)
+
+
 def test_nearest(spark):
     rng = random.Random(5)
     vectors = {i: [rng.randint(-5, 5) / 4 for _ in range(6)] for i in range(300)}

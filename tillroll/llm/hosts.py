@@ -3,7 +3,7 @@
 Hosts are linked by the absolute links of their pages and, both ways, with their parent domain.
 Trust starts at pages that rules allow and follows links forward; distrust starts at pages that
 rules block and follows links backward, since linking to bad hosts speaks against a host. Both are
-personalised PageRank, computed together over aggregated host edges. A host is blocked when its
+personalised PageRank, computed together over aggregated host edges until no host's scores move. A host is blocked when its
 distrust exceeds its trust times a threshold; both are in pages.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.session import checkpoint_dir
 
 _AUTHORITY = "^[^/?#]*"
+_ROUNDS = 8  # between checkpoints, each followed by a look at what still moves
 
 
 def _rest(url: Column) -> Column:
@@ -66,8 +67,10 @@ def host_edges(pages: DataFrame, host: str, html: str) -> DataFrame:
         parents.select(F.col("target").alias("source"), F.col("source").alias("target"), "weight"))
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, steps: int = 8, damping: float = 0.85) -> DataFrame:
-    """(host, trust, distrust) after ``steps`` rounds from ``seeds`` (host, trust, distrust)."""
+def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
+    """(host, trust, distrust) that ``seeds`` (host, trust, distrust) lead to. Rounds go on until the last few
+    changed no score of any host by more than ``tolerance`` of it. A total over all hosts would not do: it
+    hardly shows hosts far from every seed."""
     out = edges.groupBy("source").agg(F.sum("weight").alias("_out"))
     into = edges.groupBy("target").agg(F.sum("weight").alias("_in"))
     shares = edges.join(out, "source").join(into, "target")
@@ -76,19 +79,22 @@ def propagate(edges: DataFrame, seeds: DataFrame, steps: int = 8, damping: float
         shares.select(F.col("target").alias("from"), F.col("source").alias("host"), F.lit(0.0).alias("_t"),
                       (F.col("weight") / F.col("_in")).alias("_d"))).groupBy("from", "host").agg(
         F.sum("_t").alias("_t"), F.sum("_d").alias("_d")).checkpoint()
-    start = seeds.checkpoint()
-    state = start
-    for step in range(1, steps + 1):
-        moved = moves.join(state.withColumnRenamed("host", "from"), "from").select(
-            "host", (damping * F.col("trust") * F.col("_t")).alias("trust"),
-            (damping * F.col("distrust") * F.col("_d")).alias("distrust"))
-        again = start.select("host", ((1 - damping) * F.col("trust")).alias("trust"),
-                             ((1 - damping) * F.col("distrust")).alias("distrust"))
-        state = moved.unionByName(again).groupBy("host").agg(
-            F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-        if step % 4 == 0:
-            state = state.checkpoint()
-    return state
+    start = state = seeds.checkpoint()
+    again = start.select("host", ((1 - damping) * F.col("trust")).alias("trust"),
+                         ((1 - damping) * F.col("distrust")).alias("distrust"))
+    while True:
+        before = state.select("host", F.col("trust").alias("_t"), F.col("distrust").alias("_d"))
+        for _ in range(_ROUNDS):
+            moved = moves.join(state.withColumnRenamed("host", "from"), "from").select(
+                "host", (damping * F.col("trust") * F.col("_t")).alias("trust"),
+                (damping * F.col("distrust") * F.col("_d")).alias("distrust"))
+            state = moved.unionByName(again).groupBy("host").agg(
+                F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+        state = state.checkpoint()
+        moving = [F.abs(F.col(now) - F.coalesce(F.col(then), F.lit(0.0))) > tolerance * F.col(now)
+                  for now, then in (("trust", "_t"), ("distrust", "_d"))]
+        if state.join(before, "host", "left").filter(moving[0] | moving[1]).isEmpty():
+            return state
 
 
 def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], url: str = "url", html: str = "html",
