@@ -52,6 +52,12 @@ def test_measures(docs, texts):
         assert not (row.base_failed and row.kept)
 
 
+def test_windows_with_like_hashes_are_no_repeat(spark):
+    """The hashes of "a b x632604" and "a b x769929" share their upper 40 bits."""
+    row = quality.with_measures(spark.createDataFrame([("a b x632604 c a b x769929 d e f d e f",)], "text string")).first()
+    assert row.n_repeat_words == 6
+
+
 def test_kept_rows_agree_with_verdicts(docs):
     kept = {r.doc_id for r in quality.judge(docs).filter("kept").collect()}
     good = quality.keep_good(docs)

@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.text import let, words
 
-_INDEX_BITS = 24  # bits for a position in a text: up to 16 million words
-_INDEX = (1 << _INDEX_BITS) - 1
-
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -50,21 +47,18 @@ def n_dup_lines(text: Column, words: Column) -> Column:
 def n_repeat_words(text: Column, words: Column) -> Column:
     """Words in three-word windows that occur at least twice in the text.
 
-    Equal windows are brought together by sorting (hash, position) packed in one long; texts
-    without a repeat, by far the most, stop at the comparison of sizes."""
+    Equal windows are brought together by sorting structs of hash and position; texts without a
+    repeat, by far the most, stop at the comparison of sizes."""
     last = F.size(words) - 3
     windows = F.when(last >= 0, F.transform(
         F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
         lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))))
-    key = lambda v: F.shiftright(v, _INDEX_BITS)
 
     def covered(hashes: Column) -> Column:
-        packed = F.sort_array(F.transform(hashes, lambda h, i: (
-            h.bitwiseAND(F.lit(~_INDEX)).bitwiseOR(i.cast("long")))))
-        repeated = let(packed, lambda p: F.filter(p, lambda v, j: (
-            (key(v) == key(F.get(p, j - 1))) | (key(v) == key(F.get(p, j + 1))))))
-        spans = F.transform(repeated, lambda v: let(
-            v.bitwiseAND(F.lit(_INDEX)), lambda p: F.array(p, p + 1, p + 2)))
+        placed = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
+        repeated = let(placed, lambda p: F.filter(p, lambda v, j: (
+            (v["hash"] == F.get(p, j - 1)["hash"]) | (v["hash"] == F.get(p, j + 1)["hash"]))))
+        spans = F.transform(repeated, lambda v: F.array(v["at"], v["at"] + 1, v["at"] + 2))
         return F.size(F.array_distinct(F.flatten(spans)))
 
     return F.coalesce(let(windows, lambda h: F.when(
