@@ -9,17 +9,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 ROWS = 1000  # rows turned into Python objects at once
+BYTES = 8 << 20  # and their bytes; a longer row is handled alone
+
+
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of bounded rows and bytes."""
+    if batch.num_rows > 1 and (batch.num_rows > ROWS or batch.nbytes > BYTES):
+        half = batch.num_rows // 2
+        yield from slices(batch.slice(0, half))
+        yield from slices(batch.slice(half))
+    elif batch.num_rows:
+        yield batch
 
 
 def with_column(df: DataFrame, name: str, kind, make: Callable[[pa.RecordBatch], pa.Array]) -> DataFrame:
-    """``df`` with column ``name`` of type ``kind`` made from each batch; an equal-named column
-    is replaced."""
-    fields = [f for f in df.schema.fields if f.name != name]
+    """``df`` with column ``name`` of type ``kind`` made from each batch; a column whose name differs
+    at most in case is replaced."""
+    fields = [f for f in df.schema.fields if f.name.lower() != name.lower()]
     schema = StructType([*fields, StructField(name, kind)])
     kept = [f.name for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(at, ROWS) for b in batches for at in range(0, b.num_rows, ROWS)):
+        for batch in (part for b in batches for part in slices(b)):
             columns = [batch.column(i) for i, f in enumerate(batch.schema) if f.name in kept]
             yield pa.RecordBatch.from_arrays([*columns, make(batch)], names=[*kept, name])
 
