@@ -40,7 +40,7 @@ def test_views_follow_the_stored_star(spark, sf001):
     views = {r.view_name: r.row_count for r in jobs.analytic_views(spark, sf001).collect()}
     assert views["vw_mom_revenue"] == jobs.mom_revenue_from_year(spark, sf001).count()
     assert views["vw_cumulative_revenue"] == jobs.cumulative_revenue(spark, sf001).count()
-    got = {tuple(r) for r in spark.table("vw_mom_revenue").collect()}
+    got = {tuple(r) for r in spark.table("default.vw_mom_revenue").collect()}
     want = {tuple(r) for r in jobs.mom_revenue_from_year(spark, sf001).collect()}
     assert got == want
 

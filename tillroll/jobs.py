@@ -7,19 +7,22 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_day_first
 
-from tillroll.plans import (approx, corrections, extract, forecast, incremental, load, publish,
-                           quality, reports, rfm, seasonal, star)
+from tillroll.plans import (approx, baskets, corrections, extract, forecast, history, incremental, load, publish,
+                            quality, reconcile, reports, rfm, seasonal, star)
+from tillroll.plans.staging import STAGING_COLUMNS
 from tillroll.plans.staging import staging_lines as _staging
 from tillroll.plans.staging import validate_lines
 from tillroll.plans.star import Star, build_star, line_star
 from tillroll.sources import landed
 from tillroll.sources.csv_export import write_csv
+from tillroll.sources.csv_folder import read_csv_lines
 from tillroll.sources.store import TableStore, default_root
 
 # Report parameters: the RFM reference date and the first year of the published
@@ -303,6 +306,14 @@ def csv_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.csv_extract_load(spark, landed.extract_files(spark, data_dir), store_for(spark, data_dir, "_csv"))
 
 
+def csv_folder_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all CSV files below ``folder`` into a star of their own and report the outcome for each file."""
+    store = store_for(spark, folder, "_files")
+    lines = read_csv_lines(spark, folder).checkpoint()
+    load.csv_extract_load(spark, lines, store)
+    return load.load_outcome(lines, store)
+
+
 def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.corrections_merge(_lines(spark, data_dir),
                                          landed.line_corrections(spark, data_dir))
@@ -318,6 +329,33 @@ def corrected_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFra
     return reports.revenue_by_category(line_star(_merged(spark, data_dir)))
 
 
+def revenue_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.revenue_report_history(landed.order_lines(spark, data_dir), landed.line_corrections(spark, data_dir))
+
+
+def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Address periods, stored as the ``customer_addresses`` table."""
+    return _store_one(spark, data_dir, "customer_addresses", history.customer_address_history(_lines(spark, data_dir)))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.products_bought_together(_lines(spark, data_dir))
+
+
+def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile.monthly_revenue_bridge(_lines(spark, data_dir), landed.line_corrections(spark, data_dir))
+
+
+def extract_vs_landed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile.extract_vs_landed(extract_staging(spark, data_dir), landed.landed_deliveries(spark, data_dir))
+
+
+def combined_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load landed lines and accepted CSV deliveries into one star and return the joined sales lines."""
+    store = store_for(spark, data_dir, "_combined")
+    return load.combined_load(store, _lines(spark, data_dir), extract_staging(spark, data_dir))
+
+
 def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the full load, then write the five load-time reports as CSV files."""
     store = store_for(spark, data_dir)
@@ -337,7 +375,21 @@ def analytic_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the full load, then publish the three analytic views."""
     store = store_for(spark, data_dir)
     load.warehouse_load(spark, landed.order_lines(spark, data_dir), store)
-    return publish.analytic_views(spark, store, AS_OF, START_YEAR)
+    publish.publish_views(store, AS_OF, START_YEAR)
+    return publish.view_totals(spark).select("view_name", "row_count")
+
+
+def corrected_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star and publish the views over it once, then load the corrected lines. Returns
+    what another session reads from the views afterwards."""
+    store = store_for(spark, data_dir, "_corrected")
+    database = re.sub("[^a-z0-9]+", "_", os.path.basename(store.root).lower())
+    raw = landed.order_lines(spark, data_dir)
+    load.warehouse_load(spark, raw, store)
+    publish.publish_views(store, AS_OF, START_YEAR, database)
+    corrected = corrections.corrections_merge(_staging(raw), landed.line_corrections(spark, data_dir))
+    load.load_star(store, corrected.select(*STAGING_COLUMNS))
+    return publish.view_totals(spark.newSession(), database)
 
 
 # Lines that landed before this instant form the first load; later lines the increment.

@@ -37,11 +37,15 @@ def _write(store: TableStore, name: str, df: DataFrame, load_id: int) -> None:
      .partitionBy(LOAD_ID).parquet(store.path(name)))
 
 
+def _all_loads(store: TableStore, name: str) -> DataFrame:
+    return store.spark.read.parquet(store.path(name))
+
+
 def _existing(spark: SparkSession, store: TableStore, name: str, load_id: int) -> DataFrame | None:
     """Rows of earlier loads (this load's own partition, from a stopped run, is ignored)."""
-    if not store.exists(name):
+    if not store.folder_exists(name):
         return None
-    return store.read(name).where(F.col(LOAD_ID) < load_id).select(*_COLUMNS[name])
+    return _all_loads(store, name).where(F.col(LOAD_ID) < load_id).select(*_COLUMNS[name])
 
 
 def _new_members(lines: DataFrame, existing: DataFrame | None, dim: str) -> DataFrame:
@@ -72,8 +76,8 @@ def load_increment(store: TableStore, lines: DataFrame, load_id: int) -> None:
         dates = dates.join(old_dates.select("datekey"), "datekey", "left_anti")
     _write(store, "dimdate", dates, load_id)
 
-    cust = store.read("dimcustomer").where(F.col(LOAD_ID) <= load_id).select("customerid", "customerkey")
-    prod = store.read("dimproduct").where(F.col(LOAD_ID) <= load_id).select("productid", "productkey")
+    cust = _all_loads(store, "dimcustomer").where(F.col(LOAD_ID) <= load_id).select("customerid", "customerkey")
+    prod = _all_loads(store, "dimproduct").where(F.col(LOAD_ID) <= load_id).select("productid", "productkey")
     old_fact = _existing(spark, store, "factsales", load_id)
     base = F.lit(0).cast("long")
     if old_fact is not None:
@@ -94,4 +98,4 @@ def load_increment(store: TableStore, lines: DataFrame, load_id: int) -> None:
 
 
 def read_table(store: TableStore, name: str) -> DataFrame:
-    return store.read(name).select(*_COLUMNS[name])
+    return _all_loads(store, name).select(*_COLUMNS[name])

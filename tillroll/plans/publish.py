@@ -6,12 +6,14 @@ reports are small aggregates). Row counts are observed while writing, not by a s
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import growth_pct_sql
 from tillroll.plans import reports, rfm
-from tillroll.plans.star import STAR_TABLES, Star
+from tillroll.plans.star import Star, read_star
 from tillroll.sources.csv_export import write_csv
 from tillroll.sources.store import TableStore
 
@@ -81,7 +83,7 @@ def analysis_export(spark: SparkSession, star: Star, folder: str, as_of: str,
 MOM_VIEW_SQL = """
 WITH monthly AS (
     SELECT d.year, d.monthofyear, d.monthname, CAST(sum(f.totalsales) AS DECIMAL(28,2)) AS revenue
-    FROM {db}.factsales f JOIN {db}.dimdate d ON f.datekey = d.datekey
+    FROM {factsales} f JOIN {dimdate} d ON f.datekey = d.datekey
     WHERE d.year >= {start_year}
     GROUP BY d.year, d.monthofyear, d.monthname
 )
@@ -93,7 +95,7 @@ FROM monthly
 CUMULATIVE_VIEW_SQL = """
 WITH daily AS (
     SELECT d.fulldate, CAST(sum(f.totalsales) AS DECIMAL(28,2)) AS daily_revenue
-    FROM {db}.factsales f JOIN {db}.dimdate d ON f.datekey = d.datekey
+    FROM {factsales} f JOIN {dimdate} d ON f.datekey = d.datekey
     GROUP BY d.fulldate
 )
 SELECT fulldate, daily_revenue,
@@ -103,30 +105,30 @@ FROM daily
 """
 
 
-def register_tables(spark: SparkSession, store: TableStore, db: str, names: list[str]) -> None:
-    """Expose stored tables as catalog tables over their folders (files listed per query)."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-    for name in names:
-        spark.sql(f"DROP TABLE IF EXISTS {db}.{name}")
-        spark.sql(f"CREATE TABLE {db}.{name} USING parquet LOCATION '{store.path(name)}'")
+VIEWS = {"vw_mom_revenue": "revenue", "vw_cumulative_revenue": "daily_revenue", "vw_rfm_segments": "monetary"}
 
 
-def analytic_views(spark: SparkSession, store: TableStore, as_of: str, start_year: int,
-                   db: str = "tillroll") -> DataFrame:
-    """Publish vw_mom_revenue, vw_cumulative_revenue and vw_rfm_segments.
+def publish_views(store: TableStore, as_of: str, start_year: int, database: str = "default") -> None:
+    """Publish vw_mom_revenue, vw_cumulative_revenue and vw_rfm_segments in the catalog.
 
-    The first two are SQL views over the stored star, re-read on every query, so they
-    follow each new load. RFM quartiles need a global order that a SQL ``ntile`` window
-    would compute in one task, so the scores are refreshed into the stored ``rfm_scores``
-    table by the distributed scorer, and the third view reads that table."""
-    star = Star(**{n: store.read(n) for n in STAR_TABLES})
-    store.overwrite("rfm_scores", rfm.rfm_scores(star, as_of))
-    register_tables(spark, store, db, STAR_TABLES + ["rfm_scores"])
+    The views outlast the session and look up the current tables in every query, so they follow each
+    later load without being published again. The third reads stored customer scores, which
+    loads renew from now on."""
+    spark = store.spark
+    store.overwrite(rfm.SCORES, rfm.stored_scores(read_star(store), as_of))
+    tables = {name: store.current_sql(name) for name in ("factsales", "dimdate", rfm.SCORES)}
     growth = growth_pct_sql("revenue", "prev_month_revenue")
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW vw_mom_revenue AS SELECT *, {growth} AS mom_growth_pct "
-              f"FROM ({MOM_VIEW_SQL.format(db=db, start_year=int(start_year))})")
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW vw_cumulative_revenue AS {CUMULATIVE_VIEW_SQL.format(db=db)}")
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW vw_rfm_segments AS SELECT * FROM {db}.rfm_scores")
-    counts = [(v, spark.table(v).count()) for v in
-              ("vw_mom_revenue", "vw_cumulative_revenue", "vw_rfm_segments")]
-    return spark.createDataFrame(counts, "view_name string, row_count bigint")
+    bodies = {
+        "vw_mom_revenue": f"SELECT *, {growth} AS mom_growth_pct FROM ({MOM_VIEW_SQL.format(start_year=int(start_year), **tables)})",
+        "vw_cumulative_revenue": CUMULATIVE_VIEW_SQL.format(**tables),
+        "vw_rfm_segments": f"SELECT {', '.join(rfm.SCORE_COLUMNS)} FROM {tables[rfm.SCORES]}"}
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name, body in bodies.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {body}")
+
+
+def view_totals(spark: SparkSession, database: str = "default") -> DataFrame:
+    """view_name, row_count and total (the sum of the view's amounts) of each published view."""
+    rows = [spark.table(f"{database}.{view}").agg(F.count(F.lit(1)).alias("row_count"), F.sum(amount).cast("decimal(38,2)").alias("total"))
+            .select(F.lit(view).alias("view_name"), "*") for view, amount in VIEWS.items()]
+    return reduce(DataFrame.unionByName, rows)

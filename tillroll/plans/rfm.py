@@ -18,6 +18,7 @@ from tillroll.plans.reports import REVENUE, by_member, key_to_date
 from tillroll.plans.star import Star, number_customers
 
 METRIC_COLUMNS = ["customerkey", "last_purchase", "frequency", "monetary", "recency_days"]
+SCORES = "rfm_scores"  # the stored table
 SCORE_COLUMNS = METRIC_COLUMNS + ["r_score", "f_score", "m_score", "rfm_segment"]
 
 
@@ -53,6 +54,12 @@ def rfm_scores(star: Star, as_of: dt.date | str) -> DataFrame:
             .orderBy(F.col("monetary").desc_nulls_last(), "customerkey"))
 
 
+def stored_scores(star: Star, as_of: dt.date | str) -> DataFrame:
+    """rfm_scores with their reference date, as stored for views: quartiles need an order of all customers,
+    which a SQL ``ntile`` window would compute in one task."""
+    return rfm_scores(star, as_of).withColumn("as_of", F.lit(str(as_of)).cast("date"))
+
+
 def _scores_for_labels(high_is_best: bool):
     def pick(name: str):
         s = F.coalesce(F.col(name), F.lit(1))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import date_key, is_weekend, month_name, weekday_name
 from tillroll.operators.keep_first import keep_first
 from tillroll.operators.ranking import dense_keys
-from tillroll.sources.store import TableStore
+from tillroll.sources.store import WHOLE, TableStore
 
 STAR_TABLES = ["dimdate", "dimcustomer", "dimproduct", "factsales"]
 
@@ -157,6 +157,5 @@ def read_star(store: TableStore) -> Star:
 
 
 def write_star(store: TableStore, star: Star) -> None:
-    """Replace the four stored tables."""
-    for name, df in star.tables().items():
-        store.overwrite(name, df)
+    """Replace the four stored tables at once."""
+    store.commit({name: {WHOLE: store.write(name, df)} for name, df in star.tables().items()})

@@ -28,3 +28,8 @@ def line_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw CSV deliveries as (file_name, line_no, line) text lines."""
     return read_table(spark, data_dir, "extract_files")
+
+
+def landed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the CSV deliveries that reached the landing area."""
+    return read_table(spark, data_dir, "landed_deliveries")

@@ -37,7 +37,7 @@ def initialize(lines: DataFrame, lines_table: str, state_table: str, current_tab
     _overwrite_buckets(base, lines_table)
     spark = lines.sparkSession
     stored = spark.read.parquet(lines_table)
-    _overwrite_buckets(stored.withColumn("corrected", F.lit(False)), current_table)
+    _overwrite_buckets(stored.withColumns({"corrected": F.lit(False), "present": F.lit(True)}), current_table)
     empty = spark.createDataFrame([], STATE_SCHEMA)
     empty.write.mode("overwrite").partitionBy("bucket").parquet(state_table)
 
@@ -62,8 +62,9 @@ def merge_batch(batch: DataFrame, lines_table: str, state_table: str, current_ta
     _overwrite_buckets(new_state, state_table)
     base = spark.read.parquet(lines_table).join(F.broadcast(touched), "bucket")
     state = spark.read.schema(STATE_SCHEMA).parquet(state_table).join(F.broadcast(touched), "bucket")
-    current = apply_corrections(base, state).withColumn("bucket", bucket_of(F.col("row_id")))
-    _overwrite_buckets(current, current_table)
+    current = apply_corrections(base, state).withColumn("bucket", bucket_of(F.col("row_id"))).withColumn("present", F.lit(True))
+    # A row that stands for no line: a bucket whose lines are all deleted is written, too.
+    _overwrite_buckets(current.unionByName(touched.withColumn("present", F.lit(False)), allowMissingColumns=True), current_table)
 
 
 def start_corrections_merge(spark: SparkSession, landing: str, lines_table: str,
@@ -81,4 +82,4 @@ def start_corrections_merge(spark: SparkSession, landing: str, lines_table: str,
 
 
 def read_current(spark: SparkSession, current_table: str) -> DataFrame:
-    return spark.read.parquet(current_table).select(*MERGED_COLUMNS)
+    return spark.read.parquet(current_table).filter("present").select(*MERGED_COLUMNS)

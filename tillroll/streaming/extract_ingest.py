@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.plans import extract
+from tillroll.session import checkpoint_dir
 from tillroll.streaming.common import overwrite_batch_partition
 
 
@@ -30,19 +31,20 @@ def file_lines(files: DataFrame, root: str) -> DataFrame:
         "file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 
 
-def start_extract_ingest(spark: SparkSession, root: str, pattern: str, staging_table: str,
-                         quarantine_table: str, checkpoint: str,
+def start_extract_ingest(spark: SparkSession, root: str, staging_table: str, quarantine_table: str, checkpoint: str,
                          files_per_batch: int = 2) -> StreamingQuery:
-    """Ingest files matching ``pattern`` (a glob under ``root``) as they arrive."""
+    """Ingest CSV files as they arrive anywhere below ``root``."""
+    checkpoint_dir(spark)
     stream = (spark.readStream.format("text").option("wholetext", "true")
-              .option("maxFilesPerTrigger", files_per_batch).load(pattern)
+              .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+              .option("maxFilesPerTrigger", files_per_batch).load(root)
               .select(F.col("_metadata.file_path").alias("path"), "value"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         lines = file_lines(batch, root)
-        problems = extract.extract_validation(lines)
-        overwrite_batch_partition(problems, quarantine_table, batch_id)
-        staged = extract.extract_staging(lines, problems)
+        parsed = extract.parsed_lines(lines).checkpoint()
+        overwrite_batch_partition(extract.extract_validation(lines, parsed), quarantine_table, batch_id)
+        staged = extract.extract_staging(lines, parsed)
         overwrite_batch_partition(staged, staging_table, batch_id)
 
     return (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
