@@ -64,8 +64,10 @@ def test_kept_rows_agree_with_verdicts(docs):
     assert good.columns == docs.columns and {r.doc_id for r in good.collect()} == kept
 
 
-@pytest.mark.parametrize("words,percent", [(4, 85), (3, 60)])
-def test_near_duplicate_groups(docs, texts, words, percent):
+@pytest.mark.parametrize("words,percent,block", [(4, 85, 500), (3, 60, 7)])
+def test_near_duplicate_groups(docs, texts, monkeypatch, words, percent, block):
+    """Blocks of 7 sets are smaller than the groups, which links across blocks must join."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", block)
     sets = []
     for t in texts:
         w = words_of(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
@@ -80,6 +82,17 @@ def test_near_duplicate_groups(docs, texts, words, percent):
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_keeping_the_first_copy(spark):
+    """Equal ids do not make different texts copies; the columns clash with names that joins could use."""
+    long = "one two three four five six seven eight nine ten"
+    rows = [(3, long), (1, long), (1, long), (1, "quite another text"), (2, "QUITE another text"), (None, long), (4, None), (5, " "), (4, None)]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in rows], "doc_id long, text string, copy string, _first string")
+    kept = near_duplicates.keep_first(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(str, [(r.doc_id, r.text) for r in kept.collect()])) == sorted(
+        map(str, [(1, long), (1, "quite another text"), (None, long), (4, None), (5, " ")]))
+
+
 def test_tokens_equal_the_library(docs, texts):
     vocabulary = bpe.read_vocabulary()
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

@@ -12,12 +12,12 @@ ROWS = 1000  # rows turned into Python objects at once
 BYTES = 8 << 20  # and their bytes; a longer row is handled alone
 
 
-def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, rows: int = ROWS, size: int = BYTES) -> Iterator[pa.RecordBatch]:
     """``batch`` in parts of bounded rows and bytes."""
-    if batch.num_rows > 1 and (batch.num_rows > ROWS or batch.nbytes > BYTES):
+    if batch.num_rows > 1 and (batch.num_rows > rows or batch.nbytes > size):
         half = batch.num_rows // 2
-        yield from slices(batch.slice(0, half))
-        yield from slices(batch.slice(half))
+        yield from slices(batch.slice(0, half), rows, size)
+        yield from slices(batch.slice(half), rows, size)
     elif batch.num_rows:
         yield batch
 

@@ -26,31 +26,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.arrow import slices
 from tillroll.llm.prefix_tree import PrefixTree
 from tillroll.llm.shingles import TOKEN_BITS, set_digests, shingle_sets
 from tillroll.session import checkpoint_dir, default_partitions
 
 BLOCK_SETS = 500
+_TEXTS = {"rows": 10_000, "size": 16 << 20}  # handled at once
 
 
 def _summaries(docs: DataFrame, text: str, doc_id: str, words: int) -> DataFrame:
-    """(doc_id, n, set): number of shingles and the set's digest, NULL if the set is empty."""
+    """(doc_id, copy, n, set): a hash of the text, number of shingles and the set's digest, NULL if the set is empty."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, digests = set_digests(*shingle_sets(batch.column(1), words), batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()),
-                                              pa.array(digests, mask=sizes == 0)], names=["doc_id", "n", "set"])
+        for batch in (part for b in batches for part in slices(b, **_TEXTS)):
+            sizes, digests = set_digests(*shingle_sets(batch.column(2), words), batch.num_rows)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sizes, pa.int64()),
+                                              pa.array(digests, mask=sizes == 0)], names=["doc_id", "copy", "n", "set"])
 
-    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), text).mapInArrow(run, "doc_id long, n long, set long")
+    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("copy"), text).mapInArrow(
+        run, "doc_id long, copy long, n long, set long")
 
 
 def _shared_shingles(docs: DataFrame, text: str, words: int, parts: int) -> DataFrame:
-    """(set, members) with the (frequency, shingle) of all shingles that are in at least two different
-    sets; a row for each set and part of the hash range.
+    """(set, sequence): for each set its shingles that are in at least two different sets, most frequent first.
 
-    The shingles of a batch travel as a few byte strings, one for each part of the hash range."""
+    Shingles travel as byte strings: to the part of the hash range in which they are counted, and back to one place
+    for each set. So there are no rows for a set's shingles, nor for its parts."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for b in batches for part in slices(b, **_TEXTS)):
             tokens, owners = shingle_sets(batch.column(0), words)
             sizes, digests = set_digests(tokens, owners, batch.num_rows)
             distinct = np.zeros(batch.num_rows, bool)
@@ -92,16 +95,26 @@ def _shared_shingles(docs: DataFrame, text: str, words: int, parts: int) -> Data
         _, place, frequency = np.unique(token, return_inverse=True, return_counts=True)
         frequency = frequency[place]
         keep = np.flatnonzero(frequency > 1)
-        keep = keep[np.argsort(owner[keep], kind="stable")]
-        sets, starts = np.unique(owner[keep], return_index=True)
-        members = pa.StructArray.from_arrays(
-            [pa.array(frequency[keep]), pa.array(token[keep].astype(np.int64))], names=["frequency", "shingle"])
-        lists = pa.ListArray.from_arrays(pa.array(np.r_[starts, len(keep)], pa.int32()), members)
-        found = pa.table({"set": sets, "members": lists})
+        home = owner[keep] % parts
+        keep = keep[np.argsort(home, kind="stable")]
+        cuts = np.searchsorted(np.sort(home), np.arange(parts + 1))
+        rows = [(int(h), *[x[keep[cuts[h]:cuts[h + 1]]].tobytes() for x in (owner, token.astype(np.int64), frequency)])
+                for h in np.flatnonzero(np.diff(cuts))]
+        columns = zip(*rows) if rows else ((),) * 4
+        return pa.table([pa.array(c, k) for c, k in zip(columns, (pa.int32(), *[pa.binary()] * 3))],
+                        names=["home", "sets", "shingles", "frequencies"])
+
+    def gather(group: pa.Table) -> pa.Table:
+        owner, token, frequency = [np.frombuffer(b"".join(group[c].to_pylist()), "<i8") for c in ("sets", "shingles", "frequencies")]
+        order = np.lexsort((-token, -frequency, owner))
+        sets, starts = np.unique(owner[order], return_index=True)
+        lists = pa.ListArray.from_arrays(pa.array(np.r_[starts, len(order)], pa.int32()), pa.array(token[order]))
+        found = pa.table({"set": sets, "sequence": lists})
         return pa.concat_tables([found.slice(at, BLOCK_SETS) for at in range(0, max(1, len(found)), BLOCK_SETS)])
 
     packed = docs.select(text).mapInArrow(pack, "part int, shingles binary, owners binary, sets binary")
-    return packed.groupBy("part").applyInArrow(count, "set long, members array<struct<frequency: long, shingle: long>>")
+    return packed.groupBy("part").applyInArrow(count, "home int, sets binary, shingles binary, frequencies binary").groupBy(
+        "home").applyInArrow(gather, "set long, sequence array<long>")
 
 
 def _sequence(column: pa.ChunkedArray | pa.Array) -> list[np.ndarray]:
@@ -212,26 +225,15 @@ def connected(edges: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
-def components(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", words: int = 5,
-               percent: int = 80) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for each row: the size of its set of ``words``-word
-    shingles, and the smallest id that links lead to.
-
-    Capitals A-Z count as small letters. A text of fewer words is one shingle; NULL and texts
-    without words have none and are linked with nothing.
-    """
+def _grouped(docs: DataFrame, text: str, doc_id: str, words: int, percent: int) -> DataFrame:
+    """(doc_id, copy, n, group) for each row; rows that links connect have one group, rows without words none."""
     spark = docs.sparkSession
     checkpoint_dir(spark)
-    parts = default_partitions(spark)
     rows = _summaries(docs, text, doc_id, words).checkpoint()
-    distinct = rows.filter("set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("first"), F.max("n").alias("n"))
-
-    # The shuffle comes first, so that no aggregation competes for memory with the sort that feeds Python.
-    shared = _shared_shingles(docs, text, words, parts).repartition("set").groupBy("set").agg(
-        F.sort_array(F.flatten(F.collect_list("members")), asc=False).alias("sequence"))
-    able = shared.join(distinct.select("set", "n"), "set").filter(
-        100 * F.size("sequence") >= percent * F.col("n")).select(
-        "set", "n", F.transform("sequence", lambda s: s["shingle"]).alias("sequence")).checkpoint()
+    distinct = rows.filter("set IS NOT NULL").groupBy("set").agg(F.max("n").alias("n"))
+    shared = _shared_shingles(docs, text, words, default_partitions(spark))
+    able = shared.join(distinct, "set").filter(100 * F.size("sequence") >= percent * F.col("n")).select(
+        "set", "n", "sequence").checkpoint()
     blocks = max(1, -(-able.count() // BLOCK_SETS))
     # Similar sets begin alike and meet in one block, unless their group is larger than that.
     dealt = able.repartitionByRange(blocks, F.slice("sequence", 1, 8), "set").withColumn(
@@ -239,21 +241,35 @@ def components(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", word
     placed = _links_in_blocks(dealt, percent).checkpoint()
     for first_only in (True, False):
         placed = _renamed(placed, connected(_links_across(placed, first_only, percent)))
-    placed = placed.select("set", "group")
+    groups = placed.select(F.col("set").alias("_set"), "group")
+    return rows.join(groups, F.col("set") == F.col("_set"), "left").select(
+        "doc_id", "copy", "n", F.coalesce("group", "set").alias("group")).checkpoint()
+
 
-    # Names: the smallest document of all sets in a group.
-    named = distinct.join(placed, "set", "left").withColumn("group", F.coalesce("group", "set"))
-    least = named.groupBy("group").agg(F.min("first").alias("component_id"))
-    names = named.join(least, "group").select(F.col("set").alias("_set"), "component_id")
-    return rows.join(names, F.col("set") == F.col("_set"), "left").select(
+def components(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", words: int = 5,
+               percent: int = 80) -> DataFrame:
+    """(doc_id, n_shingles, component_id) for each row: the size of its set of ``words``-word
+    shingles, and the smallest id that links lead to.
+
+    Capitals A-Z count as small letters. A text of fewer words is one shingle; NULL and texts
+    without words have none and are linked with nothing.
+    """
+    rows = _grouped(docs, text, doc_id, words, percent)
+    least = rows.filter("group IS NOT NULL").groupBy(F.col("group").alias("_group")).agg(F.min("doc_id").alias("component_id"))
+    return rows.join(least, F.col("group") == F.col("_group"), "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def keep_first(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest id. Rows with equal ids are
-    one document. Rows without an id are kept."""
-    first = components(docs, text, doc_id, words, percent).filter("doc_id = component_id").select(
-        F.col("doc_id").alias("_first")).distinct()
-    again = Window.partitionBy("_first").orderBy(F.xxhash64(text))
-    kept = docs.join(first, F.col(doc_id) == F.col("_first")).withColumn("_copy", F.row_number().over(again)).filter("_copy = 1")
-    return kept.select(*[F.col(f"`{c}`") for c in docs.columns]).unionByName(docs.filter(F.col(doc_id).isNull()))
+    """``docs`` with one document of each group: the one with the smallest id. Rows with equal ids and texts are
+    one document; rows with equal ids and different texts are documents of their own. Rows without an id are
+    kept, and so are texts without words."""
+    rows = _grouped(docs, text, doc_id, words, percent).filter("doc_id IS NOT NULL")
+    first = rows.filter("group IS NOT NULL").groupBy("group").agg(F.min(F.struct("doc_id", "copy")).alias("first")).select("first.*")
+    chosen = first.unionByName(rows.filter("group IS NULL").select("doc_id", "copy").distinct())
+    mine = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    keyed = docs.select(mine, F.col(doc_id).cast("long").alias("id"), F.xxhash64(text).alias("hash"))
+    again = Window.partitionBy("id", "hash").orderBy("id")
+    kept = keyed.join(chosen, (F.col("id") == F.col("doc_id")) & (F.col("hash") == F.col("copy"))).withColumn(
+        "number", F.row_number().over(again)).filter("number = 1").select("row.*")
+    return kept.unionByName(docs.filter(F.col(doc_id).isNull()))

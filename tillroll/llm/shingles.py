@@ -72,7 +72,8 @@ def _shingles(data: np.ndarray, offsets: np.ndarray, words: int) -> np.ndarray:
     full = np.ones(len(starts), bool)
     for k in range(words):
         same = np.zeros(len(starts), bool)
-        same[:len(starts) - k] = owner[k:] == owner[:len(starts) - k]
+        rest = max(0, len(starts) - k)
+        same[:rest] = owner[k:] == owner[:rest]
         total[same] += mix(np.roll(hashes, -k)[same] + _U(k + 1))  * _U(2 * k + 1)
         full &= same
     first = np.r_[True, owner[1:] != owner[:-1]]
