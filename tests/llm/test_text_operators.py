@@ -149,6 +149,39 @@ def test_host_scores_settle(spark):
     assert got.keys() == want.keys() and all(got[h] == pytest.approx(want[h], rel=1e-5) for h in want)
 
 
+def test_page_verdicts(spark):
+    """Made-up pages: rules by host and path, then scores of a plain PageRank over the same links."""
+    rules = [("allow", "org/"), ("block", "a.org/x"), ("block", "bad.com/")]
+    links = '<a href="http://Bad.com/1"> <img src=//good.net/i.png>'
+    rows = [("https://A.org/xy?q", None), ("http://b.a.org/", links), ("http://bad.com/#f", None), ("http://spam.net/p", '<a href=http://bad.com/>'),
+            ("http://good.net", ""), ("no url", None), (None, None), ("http://spam.net/p", '<a href=http://bad.com/>')]
+    pages = spark.createDataFrame([(i, *r, "clash") for i, r in enumerate(rows)], "page_id long, url string, html string, Rule string")
+    got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in hosts.judge(pages.drop("Rule"), rules).collect()}
+
+    edges, names = Counter(), {"a.org", "b.a.org", "bad.com", "spam.net", "good.net"}
+    edges.update([("b.a.org", "bad.com"), ("b.a.org", "good.net"), ("spam.net", "bad.com"), ("spam.net", "bad.com")])
+    for name in [n.split(".", k)[k] for n in names for k in range(n.count("."))]:
+        names.add(name)
+    for name in {n for n in names if "." in n}:
+        edges.update([(name, name.split(".", 1)[1]), (name.split(".", 1)[1], name)])
+    seeds = {"a.org": (0, 1), "b.a.org": (1, 0), "bad.com": (0, 1)}
+    out, into = Counter(), Counter()
+    for (a, b), n in edges.items():
+        out[a] += n
+        into[b] += n
+    score = {}
+    for _ in range(300):
+        fresh = {h: [0.15 * s for s in v] for h, v in seeds.items()}
+        for (a, b), n in edges.items():
+            fresh.setdefault(b, [0, 0])[0] += 0.85 * score.get(a, (0, 0))[0] * n / out[a]
+            fresh.setdefault(a, [0, 0])[1] += 0.85 * score.get(b, (0, 0))[1] * n / into[b]
+        score = fresh
+    judged = lambda h: "block" if score[h][1] > 2 * score[h][0] else "allow"
+    assert got == {0: ("a.org", "/xy", "a.org/x", "block"), 1: ("b.a.org", "/", "org/", "allow"), 2: ("bad.com", "/", "bad.com/", "block"),
+                   3: ("spam.net", "/p", None, judged("spam.net")), 4: ("good.net", "", None, judged("good.net")),
+                   5: ("", "", None, "allow"), 6: ("", "", None, "allow"), 7: ("spam.net", "/p", None, judged("spam.net"))}
+
+
 def test_nearest(spark):
     rng = random.Random(5)
     vectors = {i: [rng.randint(-5, 5) / 4 for _ in range(6)] for i in range(300)}

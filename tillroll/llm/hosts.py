@@ -4,7 +4,7 @@ Hosts are linked by the absolute links of their pages and, both ways, with their
 Trust starts at pages that rules allow and follows links forward; distrust starts at pages that
 rules block and follows links backward, since linking to bad hosts speaks against a host. Both are
 personalised PageRank, computed together over aggregated host edges until no host's scores move. A host is blocked when its
-distrust exceeds its trust times a threshold; both are in pages.
+distrust exceeds its trust times a threshold; both are in pages. Equal rows count as pages of their own.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.session import checkpoint_dir
 
 _AUTHORITY = "^[^/?#]*"
+_EDGES = 500_000  # in one partition of the graph
 _ROUNDS = 8  # between checkpoints, each followed by a look at what still moves
 
 
@@ -70,7 +71,12 @@ def host_edges(pages: DataFrame, host: str, html: str) -> DataFrame:
 def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """(host, trust, distrust) that ``seeds`` (host, trust, distrust) lead to. Rounds go on until the last few
     changed no score of any host by more than ``tolerance`` of it. A total over all hosts would not do: it
-    hardly shows hosts far from every seed."""
+    hardly shows hosts far from every seed.
+
+    The edges are read once. The graph of hosts is small beside their pages, and about a hundred rounds pass over
+    it, so it is kept in as few partitions as its size needs."""
+    edges = edges.checkpoint()
+    parts = 1 + edges.count() // _EDGES
     out = edges.groupBy("source").agg(F.sum("weight").alias("_out"))
     into = edges.groupBy("target").agg(F.sum("weight").alias("_in"))
     shares = edges.join(out, "source").join(into, "target")
@@ -78,8 +84,8 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
                           (F.col("weight") / F.col("_out")).alias("_t"), F.lit(0.0).alias("_d")).unionByName(
         shares.select(F.col("target").alias("from"), F.col("source").alias("host"), F.lit(0.0).alias("_t"),
                       (F.col("weight") / F.col("_in")).alias("_d"))).groupBy("from", "host").agg(
-        F.sum("_t").alias("_t"), F.sum("_d").alias("_d")).checkpoint()
-    start = state = seeds.checkpoint()
+        F.sum("_t").alias("_t"), F.sum("_d").alias("_d")).coalesce(parts).checkpoint()
+    start = state = seeds.coalesce(parts).checkpoint()
     again = start.select("host", ((1 - damping) * F.col("trust")).alias("trust"),
                          ((1 - damping) * F.col("distrust")).alias("distrust"))
     while True:
@@ -89,7 +95,7 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
                 "host", (damping * F.col("trust") * F.col("_t")).alias("trust"),
                 (damping * F.col("distrust") * F.col("_d")).alias("distrust"))
             state = moved.unionByName(again).groupBy("host").agg(
-                F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+                F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")).coalesce(parts)
         state = state.checkpoint()
         moving = [F.abs(F.col(now) - F.coalesce(F.col(then), F.lit(0.0))) > tolerance * F.col(now)
                   for now, then in (("trust", "_t"), ("distrust", "_d"))]
