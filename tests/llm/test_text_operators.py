@@ -192,6 +192,12 @@ def test_nearest(spark):
         assert [(r.vec_id, r.score) for r in got.filter(f"query_id = {q}").orderBy("rank").collect()] == [(i, -s) for s, i in scores[:7]]
 
 
+def test_repeated_rows_are_found(spark):
+    rows = [(100, [2.0]), (100, [2.0]), (1, [3.0]), (2, [1.0]), (2, [1.0]), (3, [0.5])]
+    got = nearest.search(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), nearest.F.col("vec_id") == 100, k=4)
+    assert [(r.query_id, r["rank"], r.vec_id) for r in got.orderBy("rank").collect()] == [(100, 1, 1), (100, 2, 100), (100, 3, 2), (100, 4, 2)]
+
+
 def test_language_without_labels_is_undetermined(docs):
     rows = language.identify(docs, {}).select("language.*").distinct().collect()
     assert [tuple(r) for r in rows] == [("und", 0.0)]

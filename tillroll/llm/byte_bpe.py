@@ -29,8 +29,8 @@ from tillroll.llm.bpe import read_vocabulary
 from tillroll.llm.token_tree import PRE_TOKENS, segments
 
 LONGEST = 512
-CELLS = 1 << 20  # of one matrix
-KNOWN_PIECES = 300_000  # remembered between batches
+CELLS = 1 << 18  # of one matrix
+KNOWN_PIECES = 150_000  # remembered between batches
 _NONE = np.int32(np.iinfo(np.int32).max)
 
 
@@ -218,7 +218,7 @@ class MatrixEncoder:
         """The ids of each text as little-endian 32-bit integers."""
         out = [bytearray() for _ in texts]
         # Texts are handled in segments that no piece crosses, so that a very long one takes little memory.
-        for block in batched(((i, s) for i, t in enumerate(texts) if t for s in segments(t)), 4000):
+        for block in batched(((i, s) for i, t in enumerate(texts) if t for s in segments(t)), 1500):
             pieces = [self.cut(s) for _, s in block]
             if len(self.known) > KNOWN_PIECES:
                 self.known.clear()
