@@ -7,6 +7,7 @@ import os
 import pytest
 
 from tillroll import jobs
+from tillroll.operators.keep_first import keep_first
 
 
 def plan(df) -> str:
@@ -18,3 +19,11 @@ def plan(df) -> str:
 def test_one_scan_and_no_join(spark, data_root, name):
     text = plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
     assert "Join" not in text and text.count("Relation [") == 1, text
+
+
+def test_first_attributes_are_hashed_over_lines(spark, sf001):
+    """Only the few combinations left after the first step may be sorted."""
+    lines = jobs.staging_lines(spark, sf001)
+    plan = keep_first(lines, ["customer_id"], "row_id", ["region", "city"])._jdf.queryExecution().sparkPlan().toString()
+    steps = [line for line in plan.splitlines() if "Aggregate" in line]
+    assert steps and all("HashAggregate" in line for line in steps[-2:])

@@ -63,8 +63,3 @@ def month_index(d: str | Column) -> Column:
 def period_label(year: str | Column, month: str | Column) -> Column:
     """Zero-padded YYYY-MM label."""
     return F.format_string("%04d-%02d", _col(year), _col(month))
-
-
-# Calendar months in order, used to sort month-of-year reports.
-MONTH_NAMES = ["January", "February", "March", "April", "May", "June", "July",
-               "August", "September", "October", "November", "December"]
