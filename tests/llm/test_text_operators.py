@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -101,6 +102,25 @@ def test_tokens_equal_the_library(docs, texts):
         assert row.ids == ids and row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_every_character_has_the_librarys_tokens():
+    """Alone, between letters and before a combining mark, where Unicode's rules for letters apply."""
+    automaton = bpe.compiled(bpe.read_vocabulary())
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for form in ("{}", "a{}B", "{}\u0301"):
+        texts = [form.format(chr(c)) for c in (*range(0x3100), *range(0xA000, 0xAC00), *range(0x1E000, 0x20000))]
+        for text, expected in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
+            assert np.frombuffer(automaton.encode(text), "<i4").tolist() == expected.ids, ascii(text)
+
+
+def test_automaton_takes_the_left_one_of_equal_merges():
+    a, aa, aaaa = range(3)
+    arcs = bpe.Arcs(3, [(a, a, aa), (aa, aa, aaaa)])
+    allowed = {(x, y) for x in range(3) for y in range(3) if arcs.allow(x, y)}
+    assert allowed == {(aa, a), (aaaa, a), (aaaa, aa), (aaaa, aaaa)}
+    with pytest.raises(ValueError):
+        bpe.Arcs(4, [(a, a, 1), (a, a, 2)])
+
+
 def test_mix_meets_targets(docs, texts):
     rows = mixing.mix(docs).collect()
     total = sum(len(words_of(t)) for t in texts)

@@ -1,11 +1,15 @@
 """Byte-pair encoding by a token automaton, and decoding by its arc labels.
 
-The merges are compiled one by one. Every token is an arc whose end state knows which tokens may not
-follow. Merge (u, v) forbids v after u, and adds an arc for uv wherever u may start, ending in the
-state that v had until then. As that state depends on the token alone, the automaton is
-held as a table of merge ranks with each token's right and left spine, from which a
-transition's existence is read off; transitions used are remembered. A word has exactly one path, found
-by taking the longest arc that exists and stepping back when none does.
+The automaton's arcs are tokens. It is compiled from one state whose arcs are the single letters, merge by merge.
+Merge (u, v) is a small change, its gadget: the state after u loses its arc for v, and wherever an arc for u
+exists, one for uv is added, which leads to the state after v. After the last merge each word has exactly
+one path, and its arcs are the word's tokens.
+
+States that no merge has told apart are one state, and tokens that start in the same states share a column, so the
+finished table of arcs takes one bit for each state and column: some 30 MB for 50,000 tokens. It grows with the vocabulary alone.
+
+A word is read once from left to right. Every prefix of it has exactly one path too, so of the tokens that end at a
+letter, exactly one has an arc from the state where the path up to its start ends.
 
 Words repeat, so each task keeps the ids of words it has seen, up to a fixed number.
 """
@@ -15,7 +19,7 @@ from __future__ import annotations
 import json
 import os
 import re
-import unicodedata
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -24,20 +28,54 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType
+from tokenizers import Tokenizer
 
 from tillroll.llm.arrow import with_column
 
 KEPT_WORDS = 300_000
-KEPT_ARCS = 300_000
 END = "</w>"
-WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-
-
-def _byte_letters() -> list[str]:
-    """The printable character that stands for each byte in the vocabulary."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    rest = {b: chr(0x100 + k) for k, b in enumerate(b for b in range(256) if b not in plain)}
-    return [rest.get(b, chr(b)) for b in range(256)]
+MARK = "\n"  # stands for END in words, as one letter that no word holds
+
+
+class Arcs:
+    """The finished table: ``after[t]`` is the state that token t leads to, and ``column[t]`` its column of ``bits``."""
+
+    def __init__(self, tokens: int, merges: list[tuple[int, int, int]]):
+        """``merges`` holds (u, v, uv) in order of rank; all other tokens are single letters."""
+        made = {uv for _, _, uv in merges}
+        if len(made) < len(merges):
+            raise ValueError("two merges make the same token")
+        after, column = [0] * tokens, [0] * tokens
+        ends, starts = [tokens - len(made)], [tokens - len(made)]  # tokens of each state and column
+        # Room for a new state and column with each merge; memory that is never written to is never taken.
+        table = np.zeros((len(merges) + 1, len(merges) // 8 + 1), np.uint8)
+        table[0, 0] = 1
+        for u, v, uv in merges:
+            after[uv] = after[v]
+            ends[after[v]] += 1
+            if ends[after[u]] > 1:  # u gets a state of its own, with the same arcs
+                ends[after[u]] -= 1
+                table[len(ends)] = table[after[u]]
+                after[u] = len(ends)
+                ends.append(1)
+            if starts[column[v]] > 1:  # and v a column
+                old, new = column[v], len(starts)
+                starts[old] -= 1
+                table[:len(ends), new >> 3] |= (table[:len(ends), old >> 3] >> (old & 7) & 1) << (new & 7)
+                column[v] = new
+                starts.append(1)
+            if not table[after[u], column[v] >> 3] >> (column[v] & 7) & 1:
+                raise ValueError(f"an earlier merge keeps token {uv} from ever being made")
+            table[after[u], column[v] >> 3] &= 255 - (1 << (column[v] & 7))
+            column[uv] = column[u]
+            starts[column[u]] += 1
+        self.after, self.column, self.width = after, column, len(starts) // 8 + 1
+        self.bits = table[:len(ends), :self.width].tobytes()
+
+    def allow(self, before: int, token: int) -> int:
+        """Whether the state after ``before`` has an arc for ``token``."""
+        column = self.column[token]
+        return self.bits[self.after[before] * self.width + (column >> 3)] >> (column & 7) & 1
 
 
 class Automaton:
@@ -45,86 +83,51 @@ class Automaton:
 
     def __init__(self, content: bytes):
         spec = json.loads(content)
-        self.ids: dict[str, int] = spec["model"]["vocab"]
+        ids: dict[str, int] = spec["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
-        self.letters = _byte_letters()
-        # The longest label by its first four letters: where the search for an arc starts.
+        self.pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        pairs = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
+        self.arcs = Arcs(1 + max(ids.values()), [(ids[u], ids[v], ids[u + v]) for u, v in pairs])
+        self.tokens = {label[:-len(END)] + MARK if label.endswith(END) else label: i for label, i in ids.items()}
+        # The longest token by its last four letters: where the search for a token's start begins.
         self.reach: dict[str, int] = {}
-        for label in self.ids:
-            label = label.removesuffix(END) or label
-            self.reach[label[:4]] = max(self.reach.get(label[:4], 3), len(label))
-        self.rank: dict[tuple[int, int], int] = {}
-        never = len(spec["model"]["merges"])
-        self.right = {i: ((i, never),) for i in self.ids.values()}
-        self.left = dict(self.right)
-        for k, merge in enumerate(spec["model"]["merges"]):
-            u, v = merge if isinstance(merge, list) else merge.split(" ")
-            self._add_merge(k, self.ids[u], self.ids[v], self.ids[u + v], never)
-        self.arcs: dict[tuple[int, int], bool] = {}
+        for label in self.tokens:
+            self.reach[label[-4:]] = max(self.reach.get(label[-4:], 4), len(label))
+        # Unicode's letter classes, small letters and composed marks, as the vocabulary's own library has them.
+        self.rules = Tokenizer.from_str(json.dumps(spec | {
+            "model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}))
         self.words: dict[str, bytes] = {}
 
-    def _add_merge(self, k: int, u: int, v: int, uv: int, never: int) -> None:
-        """A spine lists a token's parts at one edge with the merge that took each in."""
-        self.rank[u, v] = k
-        self.right[uv] = ((uv, never), *((t, min(k, until)) for t, until in self.right[v]))
-        self.left[uv] = ((uv, never), *((t, min(k, until)) for t, until in self.left[u]))
-
-    def may_follow(self, before: int, after: int) -> bool:
-        """Whether the automaton has an arc for ``after`` from the end of ``before``: no merge
-        joins parts at the seam before the tokens themselves are formed. Of equal merges the
-        left one comes first."""
-        known = self.arcs.get((before, after))
-        if known is None:
-            if len(self.arcs) >= KEPT_ARCS:
-                self.arcs.clear()
-            rank = self.rank
-            known = self.arcs[before, after] = not any(
-                k < until_u and k <= until_v
-                for u, until_u in self.right[before] for v, until_v in self.left[after]
-                if (k := rank.get((u, v))) is not None)
-        return known
-
     def path(self, word: str) -> list[int]:
         """The ids of the only path that spells ``word`` (as byte letters) up to its end mark."""
-        whole = self.ids.get(word + END)
-        if whole is not None:
-            return [whole]
-        ids, reach, n = self.ids, self.reach, len(word)
-        at, length, tokens, starts, dead = 0, min(n, reach.get(word[:4], 3)), [], [], set()
-        while at < n:
-            found = None
-            while length:
-                end = at + length
-                token = ids.get(word[at:end] if end < n else word[at:] + END)
-                if token is not None and end not in dead and (not tokens or self.may_follow(tokens[-1], token)):
-                    found = token
-                    break
-                length -= 1
-            if found is None:
-                if not tokens:
+        word += MARK
+        if word in self.tokens:  # the first state has an arc for every token
+            return [self.tokens[word]]
+        tokens, reach, allow, n = self.tokens.get, self.reach.get, self.arcs.allow, len(word)
+        last, starts = [0] * (n + 1), [0] * (n + 1)  # the last token of the path to each letter, and its start
+        for end in (*range(1, n - 1), n):  # the last letter and the end mark are one
+            start = max(0, end - reach(word[end - 4:end], 4)) if end > 4 else 0
+            while (token := tokens(word[start:end])) is None or start and not allow(last[start], token):
+                start += 1
+                if start == end:
                     raise ValueError(f"no path spells {word!r}")
-                dead.add(at)
-                tokens.pop()
-                length, at = at - starts[-1] - 1, starts.pop()
-                continue
-            tokens.append(found)
-            starts.append(at)
-            at += length
-            length = min(n - at, reach.get(word[at:at + 4], 3))
-        return tokens
+            last[end], starts[end] = token, start
+        ids = []
+        while n:
+            ids.append(last[n])
+            n = starts[n]
+        return ids[::-1]
 
     def __call__(self, word: str) -> bytes:
         """Ids (32-bit) of a run of text without white space."""
-        clean = word.lower() if word.isascii() else unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
-        parts = [clean] if clean.isalpha() else self.pieces.findall(clean)
-        if len(parts) > 1:
-            return b"".join([self.words.get(part) or self(part) for part in parts])
-        letters = self.letters
-        ids = [i for part in parts for i in self.path(
-            part if part.isascii() and part.isprintable() else "".join([letters[b] for b in part.encode()]))]
-        return np.array(ids, "<i4").tobytes()
+        if word.isascii() and word.isprintable():
+            pieces = self.pieces.findall(word.lower())
+        else:
+            pieces = [p for p, _ in self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(word))]
+        known = self.words  # of pieces in ASCII, which are spelled as in the text
+        return b"".join([piece.isascii() and known.get(piece) or np.array(self.path(piece), "<i4").tobytes()
+                         for piece in pieces])
 
     def encode(self, text: str) -> bytes:
         if "<|" in text and (found := self.specials.split(text))[1:]:
@@ -135,7 +138,7 @@ class Automaton:
     def encode_plain(self, text: str) -> bytes:
         known = self.words
         # str.split() also splits at four control characters that are no white space here.
-        words = text.split() if not re.search("[\x1c-\x1f]", text) else re.findall(f"[^{WHITE}]+", text)
+        words = text.split() if not re.search("[\x1c-\x1f]", text) else re.findall("[^ \t-\r]+", text)
         try:
             return b"".join([known[w] for w in words])
         except KeyError:
@@ -153,15 +156,10 @@ class Automaton:
         return b"".join(out)
 
 
-_compiled: dict[int, Automaton] = {}
-
-
-def _automaton(key: int, content: bytes) -> Automaton:
-    """Compiled once for each worker process."""
-    if key not in _compiled:
-        _compiled.clear()
-        _compiled[key] = Automaton(content)
-    return _compiled[key]
+@lru_cache(maxsize=1)
+def compiled(vocabulary: bytes) -> Automaton:
+    """The automaton of a vocabulary file's content. It takes seconds to compile, so tasks are sent the finished one."""
+    return Automaton(vocabulary)
 
 
 def read_vocabulary(name: str = "word_bpe_49k.json", folder: str | None = None) -> bytes:
@@ -182,11 +180,11 @@ def labels(vocabulary: bytes) -> list[str]:
 
 def encode(docs: DataFrame, vocabulary: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add ``ids``, the token ids of the whole text. NULL text gives no tokens."""
-    shared, key = docs.sparkSession.sparkContext.broadcast(vocabulary), hash(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(compiled(vocabulary))
     place = docs.columns.index(text)
 
     def make(batch: pa.RecordBatch) -> pa.Array:
-        automaton = _automaton(key, shared.value)
+        automaton = shared.value
         encoded = [automaton.encode(t or "") for t in batch.column(place).to_pylist()]
         offsets = np.fromiter(accumulate(map(len, encoded), initial=0), "i8", len(encoded) + 1) // 4
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.Array.from_buffers(
