@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import parse_day_first
 
 from tillroll.plans import (approx, baskets, corrections, extract, forecast, history, incremental, load, publish,
-                            quality, reconcile, reports, rfm, seasonal, star)
+                            quality, reconcile, repurchase, reports, rfm, seasonal, star)
 from tillroll.plans.staging import STAGING_COLUMNS
 from tillroll.plans.staging import staging_lines as _staging
 from tillroll.plans.staging import validate_lines
@@ -29,6 +30,8 @@ from tillroll.sources.store import TableStore, default_root
 # month-over-month view.
 AS_OF = "2023-01-01"
 START_YEAR = 2020
+# From this date on, the chance of buying again is predicted.
+SCORE_DATE = date(2022, 7, 1)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,6 +345,13 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.products_bought_together(_lines(spark, data_dir))
 
 
+def repurchase_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the model, store it as the ``repurchase_model`` table, and score every customer with what is stored."""
+    lines = _lines(spark, data_dir)
+    model = _store_one(spark, data_dir, "repurchase_model", repurchase.fit(lines, SCORE_DATE))
+    return repurchase.predict(lines, model, SCORE_DATE)
+
+
 def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.monthly_revenue_bridge(_lines(spark, data_dir), landed.line_corrections(spark, data_dir))
 
