@@ -32,7 +32,7 @@ from tillroll.llm.shingles import TOKEN_BITS, set_digests, shingle_sets
 from tillroll.session import checkpoint_dir, default_partitions
 
 BLOCK_SETS = 500
-_TEXTS = {"rows": 10_000, "size": 16 << 20}  # handled at once
+_TEXTS = {"rows": 10_000, "size": 4 << 20}  # handled at once
 
 
 def _summaries(docs: DataFrame, text: str, doc_id: str, words: int) -> DataFrame:

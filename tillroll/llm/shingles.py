@@ -7,8 +7,8 @@ import pyarrow as pa
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15 | 1
-_PIECE = 1 << 20  # bytes hashed at once; a longer word is hashed alone
-_TEXT = 1 << 19  # bytes of text handled at once; a longer text is handled alone
+_PIECE = 1 << 18  # bytes hashed at once; a longer word is hashed alone
+_TEXT = 1 << 18  # bytes of text handled at once; a longer text is handled alone
 TOKEN_BITS = 48
 
 
