@@ -16,6 +16,10 @@ LINE_CORRECTIONS_SCHEMA = (
     "correction_id bigint, row_id bigint, op string, sales string, reason string, "
     "changed_at timestamp_ntz")
 
+# Bytes of new files that a micro-batch takes. A limit by number of files would make more batches the more
+# tasks wrote the files, each with the fixed cost of a batch.
+BATCH_BYTES = 1 << 30
+
 
 def overwrite_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     """Write ``df`` as the ``batch_id`` partition of the table at ``path``, replacing only

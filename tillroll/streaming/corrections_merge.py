@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.plans.corrections import MERGED_COLUMNS, apply_corrections, normalized_corrections
 from tillroll.plans.staging import STAGING_COLUMNS
-from tillroll.streaming.common import LINE_CORRECTIONS_SCHEMA
+from tillroll.streaming.common import BATCH_BYTES, LINE_CORRECTIONS_SCHEMA
 
 BUCKETS = 64
 STATE_SCHEMA = ("row_id bigint, op string, new_sales string, changed_at timestamp_ntz, "
@@ -27,7 +27,8 @@ def bucket_of(row_id) -> F.Column:
 
 
 def _overwrite_buckets(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Rows of a bucket are gathered first: otherwise every task writes a file for every bucket."""
+    (df.hint("rebalance", F.col("bucket")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(path))
 
 
@@ -69,10 +70,10 @@ def merge_batch(batch: DataFrame, lines_table: str, state_table: str, current_ta
 
 def start_corrections_merge(spark: SparkSession, landing: str, lines_table: str,
                             state_table: str, current_table: str, checkpoint: str,
-                            files_per_batch: int = 1) -> StreamingQuery:
+                            bytes_per_batch: int = BATCH_BYTES) -> StreamingQuery:
     """Stream Parquet files of corrections from ``landing`` into the stored tables."""
     stream = (spark.readStream.schema(LINE_CORRECTIONS_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
+              .option("maxBytesPerTrigger", bytes_per_batch).parquet(landing))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         merge_batch(batch, lines_table, state_table, current_table)
