@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from tests.test_warehouse import COLUMNS, ROWS
 from tillroll.plans.staging import staging_lines
-from tillroll.streaming import corrections_merge
+from tillroll.streaming import corrections_merge, daily_revenue
 
 
 def _batches(query) -> int:
@@ -30,3 +30,15 @@ def test_a_bucket_is_written_by_one_task(spark, scratch_dir):
     corrections_merge._overwrite_buckets(rows, f"{scratch_dir}/table")
     stored = spark.read.parquet(f"{scratch_dir}/table")
     assert stored.count() == 400 and len(stored.inputFiles()) == 4
+
+
+def _landed(spark, folder: str) -> str:
+    spark.createDataFrame(ROWS, COLUMNS).repartition(4).write.parquet(folder)
+    return folder
+
+
+def test_small_files_of_lines_share_a_batch(spark, scratch_dir):
+    landing = _landed(spark, f"{scratch_dir}/landing")
+    assert _batches(daily_revenue.start_daily_revenue(
+        spark, landing, f"{scratch_dir}/daily", f"{scratch_dir}/daily-checkpoint")) == 1
+    assert spark.read.parquet(f"{scratch_dir}/daily").selectExpr("sum(lines)").first()[0] == len(ROWS)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.dates import parse_day_first
 from tillroll.functions.money import parse_amount
-from tillroll.streaming.common import ORDER_LINES_SCHEMA
+from tillroll.streaming.common import BATCH_BYTES, ORDER_LINES_SCHEMA
 
 
 def daily_totals(lines: DataFrame) -> DataFrame:
@@ -25,10 +25,10 @@ def daily_totals(lines: DataFrame) -> DataFrame:
 
 
 def start_daily_revenue(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                        files_per_batch: int = 1) -> StreamingQuery:
+                        bytes_per_batch: int = BATCH_BYTES) -> StreamingQuery:
     """Keep ``table`` equal to the daily totals of every line read so far."""
     stream = (spark.readStream.schema(ORDER_LINES_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
+              .option("maxBytesPerTrigger", bytes_per_batch).parquet(landing))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table)
