@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from tests.test_warehouse import COLUMNS, ROWS
 from tillroll.plans.staging import staging_lines
-from tillroll.streaming import corrections_merge, daily_revenue
+from tillroll.streaming import corrections_merge, daily_revenue, fact_append
 
 
 def _batches(query) -> int:
@@ -42,3 +42,10 @@ def test_small_files_of_lines_share_a_batch(spark, scratch_dir):
     assert _batches(daily_revenue.start_daily_revenue(
         spark, landing, f"{scratch_dir}/daily", f"{scratch_dir}/daily-checkpoint")) == 1
     assert spark.read.parquet(f"{scratch_dir}/daily").selectExpr("sum(lines)").first()[0] == len(ROWS)
+
+
+def test_small_files_of_facts_share_a_batch(spark, scratch_dir):
+    landing = _landed(spark, f"{scratch_dir}/landing")
+    assert _batches(fact_append.start_fact_append(
+        spark, landing, f"{scratch_dir}/fact", f"{scratch_dir}/fact-checkpoint")) == 1
+    assert fact_append.read_fact(spark, f"{scratch_dir}/fact").count() == len(ROWS)

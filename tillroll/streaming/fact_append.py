@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.dates import parse_day_first
 from tillroll.functions.money import parse_amount
-from tillroll.streaming.common import ORDER_LINES_SCHEMA
+from tillroll.streaming.common import BATCH_BYTES, ORDER_LINES_SCHEMA
 
 FACT_STREAM_COLUMNS = ["row_id", "order_date", "customer_id", "product_id", "order_id",
                        "totalsales"]
@@ -21,13 +21,13 @@ def typed_fact_rows(lines: DataFrame) -> DataFrame:
 
 
 def start_fact_append(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                      files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                      bytes_per_batch: int = BATCH_BYTES, available_now: bool = True) -> StreamingQuery:
     """Stream Parquet files of landed lines from ``landing`` into the fact at ``table``.
 
     The file sink commits each batch in its own log under ``table``, and the source records
     the files it has read in ``checkpoint``: a restart neither loses nor repeats a row."""
     stream = (spark.readStream.schema(ORDER_LINES_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
+              .option("maxBytesPerTrigger", bytes_per_batch).parquet(landing))
     writer = (typed_fact_rows(stream).writeStream.format("parquet")
               .option("checkpointLocation", checkpoint).option("path", table)
               .outputMode("append"))
