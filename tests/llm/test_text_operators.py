@@ -130,6 +130,15 @@ def test_mix_meets_targets(docs, texts):
     assert mixing.apply_mix(docs).columns == docs.columns
 
 
+def test_mix_follows_training_order(docs):
+    """Places count all uses by the moment at which the curriculum wants them."""
+    moments = sorted(r.position for r in mixing.uses(docs).collect() if r.use is not None)
+    rows = mixing.mix(docs).collect()
+    assert all((r.place is None) == (r.taken == 0) for r in rows)
+    assert all(moments[r.place - 1] == r.position for r in rows if r.place)
+    assert len({r.place for r in rows if r.place}) == sum(r.taken > 0 for r in rows)
+
+
 def test_shards_are_even_and_gapless(docs, texts):
     rows = sharding.shard(docs, 4).collect()
     sizes = Counter()

@@ -19,7 +19,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of sources to target weights takes, and when."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
-    return mixing.mix(docs).select("doc_id", "size", "source_size", "target", "taken", "source", "position")
+    return mixing.mix(docs).select("doc_id", "size", "source_size", "target", "taken", "source", "position", "place")
 
 
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.text import words
+from tillroll.operators.ranking import with_position
 from tillroll.session import checkpoint_dir
 
 MAX_EPOCHS = 3
@@ -62,16 +63,15 @@ def training_position(share: Column, slope: Column) -> Column:
     return 2 * share / (flat + F.sqrt(flat * flat + 4 * slope * share))
 
 
-def mix(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", source: str = "source",
-        weights: Sequence[float] = (5, 2, 1), max_epochs: int = MAX_EPOCHS) -> DataFrame:
-    """One row for each row of ``docs``: doc_id, source, size, source_size, target, taken, start,
-    slope, position.
+def uses(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", source: str = "source",
+         weights: Sequence[float] = (5, 2, 1), max_epochs: int = MAX_EPOCHS) -> DataFrame:
+    """A row for each use of a document in training: doc_id, source, size, source_size, target, start,
+    slope, number, use, words, position.
 
-    ``taken`` counts the words that the mix takes, repeats included: whole passes over the
-    source, then documents in hash order until the target is met; the last one is taken in
-    part. ``start`` is the document's word offset in its source and ``position`` the moment of its
-    first use in [0, 1], NULL if there is none. NULL and empty texts have
-    size 0 and are not taken. Equal input gives equal output, whatever its partitions.
+    A source is passed over in hash order again and again. A document is used whenever its turn comes
+    before the source's demand ends, at the moment ``position`` in [0, 1]; ``words`` are those still wanted then.
+    ``start`` is the document's word offset in its source; ``number`` tells apart rows that agree in all
+    else. A document that is never used has one row, with NULL for use and position.
     """
     checkpoint_dir(docs.sparkSession)
     sized = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
@@ -90,18 +90,39 @@ def mix(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", source: str
         F.col("source").alias("_source"), F.col("_bucket").alias("_in"),
         "_before", "source_size", "target", "slope")
 
-    inside = (Window.partitionBy("source", "_bucket").orderBy("_hash", "doc_id", "size")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    placed = sized.withColumn("_inside", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(
+    turns = Window.partitionBy("source", "_bucket").orderBy("_hash", "doc_id", "size")
+    inside = turns.rowsBetween(Window.unboundedPreceding, -1)
+    placed = sized.withColumns({"_inside": F.coalesce(F.sum("size").over(inside), F.lit(0)),
+                                "number": F.row_number().over(turns)}).join(
         lookup, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_bucket") == F.col("_in")))
-    start = F.col("_before") + F.col("_inside")
     wanted = F.round("target").cast("long")
-    passes = F.floor(wanted / F.greatest(F.col("source_size"), F.lit(1)))
-    rest = wanted - passes * F.col("source_size")
-    taken = passes * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest - start))
-    return placed.withColumn("taken", taken.cast("long")).select(
-        "doc_id", "source", "size", "source_size", "target", "taken", start.alias("start"), "slope",
-        F.when(F.col("taken") > 0, training_position(start / F.col("target"), F.col("slope"))).alias("position"))
+    # The uses whose turn comes before ``wanted`` words of the source are taken.
+    count = F.when(F.col("size") > 0, F.ceil((wanted - F.col("start")) / F.col("source_size"))).otherwise(0)
+    turn = F.col("use") * F.col("source_size") + F.col("start")
+    return (placed.withColumn("start", F.col("_before") + F.col("_inside"))
+            .withColumn("use", F.explode_outer(F.when(count > 0, F.sequence(F.lit(0).cast("long"), count - 1))))
+            .select("doc_id", "source", "size", "source_size", "target", "start", "slope", "number", "use",
+                    F.when(F.col("use").isNull(), 0).otherwise(F.least(F.col("size"), wanted - turn)).cast("long").alias("words"),
+                    F.when(F.col("use").isNotNull(), training_position(turn / F.col("target"), F.col("slope")))
+                    .alias("position")))
+
+
+def mix(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", source: str = "source",
+        weights: Sequence[float] = (5, 2, 1), max_epochs: int = MAX_EPOCHS) -> DataFrame:
+    """One row for each row of ``docs``: doc_id, source, size, source_size, target, taken, start,
+    slope, position, place.
+
+    All uses are sorted into training order. ``taken`` counts the words of a document's uses, ``position`` is the
+    moment of the first one and ``place`` its number in training order, from 1; both are NULL if there is
+    none. The last document of a source is taken in part, so that its target is met. NULL and empty texts
+    have size 0 and are not taken. Equal input gives equal output, whatever its partitions.
+    """
+    order = [F.col("position").asc_nulls_last(), *map(F.col, ("doc_id", "source", "size", "start", "number"))]
+    ordered = with_position(uses(docs, text, doc_id, source, weights, max_epochs), order, name="place")
+    return ordered.groupBy("doc_id", "source", "size", "source_size", "target", "start", "slope", "number").agg(
+        F.sum("words").alias("taken"), F.min("position").alias("position"),
+        F.min(F.when(F.col("use").isNotNull(), F.col("place"))).alias("place")).select(
+        "doc_id", "source", "size", "source_size", "target", "taken", "start", "slope", "position", "place")
 
 
 def apply_mix(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", source: str = "source",
@@ -111,14 +132,10 @@ def apply_mix(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", sourc
     The one document of a source that the mix takes in part counts as used if at least half of
     it is. Rows that agree in id, source and size share one decision.
     """
-    plan = mix(docs, text, doc_id, source, weights).filter("taken > 0").groupBy(
-        F.col("doc_id").alias("_m_id"), F.col("source").alias("_m_source"), F.col("size").alias("_m_size")).agg(
-        F.round(F.max(F.col("taken") / F.col("size"))).cast("int").alias("_m_uses"),
-        F.min(F.struct("start", "source_size", "target", "slope")).alias("_m"))
+    plan = uses(docs, text, doc_id, source, weights).filter("use IS NOT NULL AND 2 * words >= size").groupBy(
+        F.col("doc_id").alias("_m_id"), F.col("source").alias("_m_source"), F.col("size").alias("_m_size"), "use").agg(
+        F.min("position").alias("_m_position")).drop("use")
     used = docs.withColumn("_m_words", F.size(words(F.col(text))).cast("long")).join(
         plan, F.col(doc_id).eqNullSafe(F.col("_m_id")) & F.col(source).eqNullSafe(F.col("_m_source"))
         & (F.col("_m_words") == F.col("_m_size")))
-    repeated = used.filter("_m_uses > 0").withColumn("_m_use", F.explode(F.sequence(F.lit(0), F.col("_m_uses") - 1)))
-    share = (F.col("_m_use") * F.col("_m.source_size") + F.col("_m.start")) / F.col("_m.target")
-    return repeated.orderBy(training_position(share, F.col("_m.slope")), F.col(doc_id)).select(
-        *[F.col(f"`{c}`") for c in docs.columns])
+    return used.orderBy("_m_position", F.col(doc_id)).select(*[F.col(f"`{c}`") for c in docs.columns])
