@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import bpe, mixing, near_duplicates, pii, quality
+from tillroll.llm.arrow import OnePass
 from tillroll.session import scratch_path
 from tillroll.sources.landed import read_table
 
@@ -37,7 +38,8 @@ def sources_mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, and the text that they decode to."""
     vocabulary = bpe.read_vocabulary()
-    return bpe.decode(bpe.encode(docs.select("doc_id", "source", "lang", "text"), vocabulary).drop("text"), vocabulary)
+    texts = OnePass(docs.select("doc_id", "source", "lang", "text"))
+    return bpe.decode(bpe.encode(texts, vocabulary), vocabulary).select("doc_id", "source", "lang", "ids", "decoded")
 
 
 STAGES = [

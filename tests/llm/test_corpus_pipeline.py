@@ -21,3 +21,15 @@ def test_stages_follow_each_other(spark, tmp_path):
     kept = {r.doc_id for r in rows}
     assert kept <= set(range(12)) and len(kept) >= 8  # copies, short and repetitive texts are gone
     assert all(r.ids and r.decoded for r in rows)
+
+
+def test_a_stage_has_one_python_process_for_each_task(spark):
+    """Spark keeps every process of a chain, with its memory, for the stages after it."""
+    docs = spark.createDataFrame([(1, "write to a.b@c.example.org", "en", "s", 26), (2, None, "en", None, 0)],  # made up for the test
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    masked, spelled = corpus_pipeline.personal_data_masked(spark, docs, ""), corpus_pipeline.tokens(spark, docs, "")
+    for stage in (masked, spelled):
+        assert stage._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert [r.text for r in masked.orderBy("doc_id").collect()] == ["write to [email]", None]
+    assert spelled.columns == ["doc_id", "source", "lang", "ids", "decoded"]
+    assert [bool(r.ids) for r in spelled.orderBy("doc_id").collect()] == [True, False]

@@ -22,16 +22,39 @@ def slices(batch: pa.RecordBatch, rows: int = ROWS, size: int = BYTES) -> Iterat
         yield batch
 
 
-def with_column(df: DataFrame, name: str, kind, make: Callable[[pa.RecordBatch], pa.Array]) -> DataFrame:
+class OnePass:
+    """Takes the place of ``df`` in operators that add columns by ``with_column``, and gathers what they add.
+
+    ``select`` then makes all of it in one Python process for each task. Chained operators on a DataFrame have a
+    process each, and Spark keeps all of them, with the memory they took, for later stages."""
+
+    def __init__(self, df: DataFrame, schema: StructType | None = None, steps: tuple = ()):
+        self.df, self.schema, self.steps = df, schema or df.schema, steps
+        self.sparkSession, self.columns = df.sparkSession, self.schema.names
+
+    def select(self, *names: str) -> DataFrame:
+        steps, places = self.steps, [self.columns.index(name) for name in names]
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in (part for b in batches for part in slices(b)):
+                for step in steps:
+                    batch = step(batch)
+                yield pa.RecordBatch.from_arrays([batch.column(i) for i in places], names=list(names))
+
+        return self.df.mapInArrow(run, StructType([self.schema[i] for i in places]))
+
+
+def with_column(df: DataFrame | OnePass, name: str, kind, make: Callable[[pa.RecordBatch], pa.Array]) -> DataFrame | OnePass:
     """``df`` with column ``name`` of type ``kind`` made from each batch; a column whose name differs
     at most in case is replaced."""
     fields = [f for f in df.schema.fields if f.name.lower() != name.lower()]
     schema = StructType([*fields, StructField(name, kind)])
     kept = [f.name for f in fields]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for b in batches for part in slices(b)):
-            columns = [batch.column(i) for i, f in enumerate(batch.schema) if f.name in kept]
-            yield pa.RecordBatch.from_arrays([*columns, make(batch)], names=[*kept, name])
+    def step(batch: pa.RecordBatch) -> pa.RecordBatch:
+        columns = [batch.column(i) for i, f in enumerate(batch.schema) if f.name in kept]
+        return pa.RecordBatch.from_arrays([*columns, make(batch)], names=[*kept, name])
 
-    return df.mapInArrow(run, schema)
+    if isinstance(df, OnePass):
+        return OnePass(df.df, schema, (*df.steps, step))
+    return df.mapInArrow(lambda batches: (step(part) for b in batches for part in slices(b)), schema)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
-from tillroll.llm.arrow import with_column
+from tillroll.llm.arrow import OnePass, with_column
 from tillroll.llm.tagger import SpanTagger, default_tagger
 
 KINDS = ("email", "ip", "card", "phone")
@@ -217,14 +217,14 @@ def find(docs: DataFrame, text: str = "text", spans: str = "spans", tagger: Span
 def redact(docs: DataFrame, text: str = "text", tagger: SpanTagger | None = None) -> DataFrame:
     """``docs`` with each span of ``text`` replaced by its kind in brackets; overlapping spans become
     one. NULL text stays NULL."""
-    found = find(docs, text, "_p_spans", tagger)
+    found = find(OnePass(docs), text, "_p_spans", tagger)
     place, at = found.columns.index(text), found.columns.index("_p_spans")
 
     def make(batch: pa.RecordBatch) -> pa.Array:
         return pa.array([t if not spans else _masked(t, spans) for t, spans in zip(
             batch.column(place).to_pylist(), batch.column(at).to_pylist())], pa.string())
 
-    return with_column(found, text, StringType(), make).select(*[f"`{c}`" for c in docs.columns])
+    return with_column(found, text, StringType(), make).select(*docs.columns)
 
 
 def _masked(text: str, spans: list[dict]) -> str:
