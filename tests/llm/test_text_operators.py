@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -112,6 +113,19 @@ def test_every_character_has_the_librarys_tokens():
             assert np.frombuffer(automaton.encode(text), "<i4").tolist() == expected.ids, ascii(text)
 
 
+def test_texts_share_the_reading_of_words(monkeypatch):
+    """A word is read once for many texts, whatever its capitals and the signs around it."""
+    automaton = bpe.compiled(bpe.read_vocabulary())
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    read, paths = [], automaton.paths
+    monkeypatch.setattr(automaton, "paths", lambda pieces: paths(read.extend(pieces) or pieces))
+    texts = ["Ontherea, ontherea. ONTHEREA", None, "", "(ontherea) onthereb onther Éontherea", " \u3000Σας ΣΑΣ\x1conther\xa0é",
+             "<|ENDOFTEXT|> onther<|endoftext|>\u0301ontherea<|startoftext|>", "ЙОНТ йонт и\u0306онт 'll it's"]
+    ids = automaton.encode_all(pa.array(["left out", *texts])[1:]).to_pylist()
+    assert ids == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert read.count(b"ontherea") == 1 and read == sorted(set(read))
+
+
 def test_automaton_takes_the_left_one_of_equal_merges():
     a, aa, aaaa = range(3)
     arcs = bpe.Arcs(3, [(a, a, aa), (aa, aa, aaaa)])

@@ -11,7 +11,8 @@ finished table of arcs takes one bit for each state and column: some 30 MB for 5
 A word is read once from left to right. Every prefix of it has exactly one path too, so of the tokens that end at a
 letter, exactly one has an arc from the state where the path up to its start ends.
 
-Words repeat, so each task keeps the ids of words it has seen, up to a fixed number.
+Words repeat and begin alike. So texts are encoded many at a time: each different word is read once, in sorted order, from
+the letter where it departs from the word before.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
+from collections.abc import Iterable
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +34,17 @@ from tokenizers import Tokenizer
 
 from tillroll.llm.arrow import with_column
 
-KEPT_WORDS = 300_000
 END = "</w>"
-MARK = "\n"  # stands for END in words, as one letter that no word holds
+# Words in Latin and Cyrillic without combining marks: Python and the vocabulary's library treat them alike.
+COMMON = "^[!-~\xa1-\u02ff\u0400-\u0481\u048a-\u052f]*$"
+# Labels spell bytes as letters: these as in Latin-1, the others from U+0100 on.
+PRINTED = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+OTHERS = {0x100 + k: byte for k, byte in enumerate(sorted({*range(0x100)} - PRINTED))}
 
 
 class Arcs:
-    """The finished table: ``after[t]`` is the state that token t leads to, and ``column[t]`` its column of ``bits``."""
+    """The finished table: the state that token t leads to has its row of ``bits`` from ``row[t]`` on, and t has
+    the bit ``bit[t]`` of the byte ``byte[t]`` of each row."""
 
     def __init__(self, tokens: int, merges: list[tuple[int, int, int]]):
         """``merges`` holds (u, v, uv) in order of rank; all other tokens are single letters."""
@@ -69,13 +75,13 @@ class Arcs:
             table[after[u], column[v] >> 3] &= 255 - (1 << (column[v] & 7))
             column[uv] = column[u]
             starts[column[u]] += 1
-        self.after, self.column, self.width = after, column, len(starts) // 8 + 1
-        self.bits = table[:len(ends), :self.width].tobytes()
+        width = len(starts) // 8 + 1
+        self.row, self.byte, self.bit = [s * width for s in after], [c >> 3 for c in column], [1 << (c & 7) for c in column]
+        self.bits = table[:len(ends), :width].tobytes()
 
     def allow(self, before: int, token: int) -> int:
-        """Whether the state after ``before`` has an arc for ``token``."""
-        column = self.column[token]
-        return self.bits[self.after[before] * self.width + (column >> 3)] >> (column & 7) & 1
+        """Not 0 if the state after ``before`` has an arc for ``token``."""
+        return self.bits[self.row[before] + self.byte[token]] & self.bit[token]
 
 
 class Automaton:
@@ -85,75 +91,100 @@ class Automaton:
         spec = json.loads(content)
         ids: dict[str, int] = spec["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
-        self.pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        split = spec["pre_tokenizer"]["pretokenizers"][0]
+        self.pieces = regex.compile(split["pattern"]["Regex"] + "| ")
         pairs = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
         self.arcs = Arcs(1 + max(ids.values()), [(ids[u], ids[v], ids[u + v]) for u, v in pairs])
-        self.tokens = {label[:-len(END)] + MARK if label.endswith(END) else label: i for label, i in ids.items()}
-        # The longest token by its last four letters: where the search for a token's start begins.
-        self.reach: dict[str, int] = {}
-        for label in self.tokens:
-            self.reach[label[-4:]] = max(self.reach.get(label[-4:], 4), len(label))
+        # The tokens within a word, and those at its end; a special token is a word.
+        self.inner, self.final = ({label.removesuffix(END).translate(OTHERS).encode("latin-1"): i
+                                   for label, i in ids.items() if label.endswith(END) == last} for last in (False, True))
+        self.final |= {label.encode(): i for label, i in self.special.items()}
         # Unicode's letter classes, small letters and composed marks, as the vocabulary's own library has them.
         self.rules = Tokenizer.from_str(json.dumps(spec | {
-            "model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}))
-        self.words: dict[str, bytes] = {}
-
-    def path(self, word: str) -> list[int]:
-        """The ids of the only path that spells ``word`` (as byte letters) up to its end mark."""
-        word += MARK
-        if word in self.tokens:  # the first state has an arc for every token
-            return [self.tokens[word]]
-        tokens, reach, allow, n = self.tokens.get, self.reach.get, self.arcs.allow, len(word)
-        last, starts = [0] * (n + 1), [0] * (n + 1)  # the last token of the path to each letter, and its start
-        for end in (*range(1, n - 1), n):  # the last letter and the end mark are one
-            start = max(0, end - reach(word[end - 4:end], 4)) if end > 4 else 0
-            while (token := tokens(word[start:end])) is None or start and not allow(last[start], token):
-                start += 1
-                if start == end:
-                    raise ValueError(f"no path spells {word!r}")
-            last[end], starts[end] = token, start
-        ids = []
-        while n:
-            ids.append(last[n])
-            n = starts[n]
-        return ids[::-1]
-
-    def __call__(self, word: str) -> bytes:
-        """Ids (32-bit) of a run of text without white space."""
-        if word.isascii() and word.isprintable():
-            pieces = self.pieces.findall(word.lower())
-        else:
-            pieces = [p for p, _ in self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(word))]
-        known = self.words  # of pieces in ASCII, which are spelled as in the text
-        return b"".join([piece.isascii() and known.get(piece) or np.array(self.path(piece), "<i4").tobytes()
-                         for piece in pieces])
+            "model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": [], "pre_tokenizer": split}))
+
+    def paths(self, pieces: Iterable[bytes]) -> pa.ListArray:
+        """For each piece the ids of the only path that spells it up to its end. Letters that it shares with the piece
+        before are not read again."""
+        row, byte, bit, bits = self.arcs.row, self.arcs.byte, self.arcs.bit, self.arcs.bits
+        ids, offsets = array("i"), array("i", [0])
+        last, starts, before = [0], [0], b""  # the last token of the path to each letter, and its start
+        inner, final = self.inner.get, self.final.get
+        for piece in pieces:
+            if (token := final(piece)) is not None:  # the first state has an arc for every token
+                ids.append(token)
+                offsets.append(len(ids))
+                continue
+            same, size, token_of = 0, len(piece), inner
+            for a, b in zip(before, piece[:-1]):
+                if a != b:
+                    break
+                same += 1
+            del last[same + 1:], starts[same + 1:]
+            start = starts[same]
+            for end in range(same + 1, size + 1):
+                if end == size:
+                    token_of = final
+                # Only one start is right: most often that of the token before, which grows by a letter, or a near one.
+                token = token_of(piece[start:end])
+                if token is None or start and not bits[row[last[start]] + byte[token]] & bit[token]:
+                    start = end - 1
+                    while (token := token_of(piece[start:end])) is None or (
+                            start and not bits[row[last[start]] + byte[token]] & bit[token]):
+                        if not start:
+                            raise ValueError(f"no path spells {piece!r}")
+                        start -= 1
+                last.append(token)
+                starts.append(start)
+            before, path = piece[:-1], []
+            while size:
+                path.append(last[size])
+                size = starts[size]
+            ids.extend(path[::-1])
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
+
+    def spell(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word, a run of text without white space."""
+        special = pc.is_in(words, pa.array(list(self.special), words.type))
+        common = pc.and_not(pc.match_substring_regex(words, COMMON), special)
+        rare = pc.invert(common)
+        # The pieces of all words, with a space before each word.
+        found = self.pieces.findall("".join([" " + w for w in words.filter(common).to_pylist()]).lower())
+        for word in words.filter(rare).to_pylist():
+            found.append(" ")
+            found += [word] if word in self.special else [
+                p for p, _ in self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(word))]
+        pieces = pa.array(found, pa.string()).dictionary_encode()
+        order = pc.sort_indices(pieces.dictionary).to_numpy()
+        place = np.empty(len(order), "i4")
+        place[order] = np.arange(len(order))
+        path = self.paths(pieces.dictionary.take(order).cast(pa.binary()).to_pylist())
+        codes = pieces.indices.to_numpy()
+        first = codes == pc.index(pieces.dictionary, " ").as_py()
+        starts = np.append(np.flatnonzero(first) - np.arange(len(words)), len(codes) - len(words))
+        spelled = grouped(path.take(pa.array(place[codes[~first]])), pa.array(starts, pa.int32()))
+        # Back to the order of the words.
+        taken = np.concatenate([pc.indices_nonzero(common), pc.indices_nonzero(rare)])
+        return spelled.take(pa.array(np.argsort(taken)))
+
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text; NULL has none."""
+        texts = texts.fill_null("")
+        if pc.any(pc.match_substring(texts, "<|")).as_py():  # special tokens become words
+            texts = pc.replace_substring_regex(texts, f"({'|'.join(map(re.escape, self.special))})", " \\1 ")
+        split = pc.ascii_split_whitespace(texts)
+        words = split.values.dictionary_encode()
+        return grouped(self.spell(words.dictionary).take(words.indices), split.offsets)
 
     def encode(self, text: str) -> bytes:
-        if "<|" in text and (found := self.specials.split(text))[1:]:
-            return b"".join(np.array([self.special[part]], "<i4").tobytes() if k % 2 else self.encode_plain(part)
-                            for k, part in enumerate(found))
-        return self.encode_plain(text)
-
-    def encode_plain(self, text: str) -> bytes:
-        known = self.words
-        # str.split() also splits at four control characters that are no white space here.
-        words = text.split() if not re.search("[\x1c-\x1f]", text) else re.findall("[^ \t-\r]+", text)
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            pass
-        out = []
-        for w in words:
-            ids = known.get(w)
-            if ids is None:
-                if len(known) >= KEPT_WORDS:
-                    known.clear()
-                ids = self(w)
-                if len(w) < 100:
-                    known[w] = ids
-            out.append(ids)
-        return b"".join(out)
+        """The ids (32-bit) of one text."""
+        return self.encode_all(pa.array([text])).flatten().to_numpy().tobytes()
+
+
+def grouped(lists: pa.ListArray, offsets: pa.Array) -> pa.ListArray:
+    """Neighbouring lists as one, from each offset to the next."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
 
 
 @lru_cache(maxsize=1)
@@ -182,15 +213,7 @@ def encode(docs: DataFrame, vocabulary: bytes, text: str = "text", ids: str = "i
     """Add ``ids``, the token ids of the whole text. NULL text gives no tokens."""
     shared = docs.sparkSession.sparkContext.broadcast(compiled(vocabulary))
     place = docs.columns.index(text)
-
-    def make(batch: pa.RecordBatch) -> pa.Array:
-        automaton = shared.value
-        encoded = [automaton.encode(t or "") for t in batch.column(place).to_pylist()]
-        offsets = np.fromiter(accumulate(map(len, encoded), initial=0), "i8", len(encoded) + 1) // 4
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.Array.from_buffers(
-            pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(encoded))]))
-
-    return with_column(docs, ids, ArrayType(IntegerType(), True), make)
+    return with_column(docs, ids, ArrayType(IntegerType(), True), lambda batch: shared.value.encode_all(batch.column(place)))
 
 
 def decode(docs: DataFrame, vocabulary: bytes, ids: str = "ids", decoded: str = "decoded") -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import (bpe, byte_bpe, hosts, language, mixing, near_duplicates, nearest, pii, quality, resampling,
                           sharding)
+from tillroll.llm.arrow import OnePass
 from tillroll.sources.landed import read_table
 
 
@@ -27,8 +28,8 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     ids and of the decoded text."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     vocabulary = bpe.read_vocabulary()
-    spelled = bpe.decode(bpe.encode(docs, vocabulary).drop("text"), vocabulary)
-    return spelled.select(
+    spelled = bpe.decode(bpe.encode(OnePass(docs), vocabulary), vocabulary)
+    return spelled.select("doc_id", "ids", "decoded").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
